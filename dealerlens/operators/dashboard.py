@@ -30,8 +30,10 @@ from dealerlens.functions.text import distinctive_tokens, hits_tokens, normalise
 MAX_CATALOG_TOPICS = 10_000
 MAX_SELECTIONS = 100_000
 
-_EMPTY_STR_ARRAY = F.array().cast("array<string>")
-_EMPTY_INT_ARRAY = F.array().cast("array<int>")
+
+
+def _empty(element: str) -> Column:
+    return F.array().cast(f"array<{element}>")
 
 
 # --------------------------------------------------------------------------
@@ -153,7 +155,7 @@ def prepare_catalog(catalog: DataFrame) -> DataFrame:
     return ordered.select(
         F.col("catalog_ord").cast("int").alias("catalog_ord"),
         "journey", "satisfaction", F.col("topic_id").cast("int").alias("topic_id"), "name",
-        F.coalesce(F.col("keywords"), _EMPTY_STR_ARRAY).alias("keywords"),
+        F.coalesce(F.col("keywords"), _empty("string")).alias("keywords"),
         F.col("document_count").cast("bigint").alias("document_count"),
         distinctive_tokens(F.col("keywords"), F.col("name")).alias("distinctive"),
     )
@@ -353,7 +355,7 @@ def prepare_selections(selections: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     return (
         base.join(resolved, "selection_id", "left")
-        .withColumn("topic_ords", F.coalesce(F.col("topic_ords"), _EMPTY_INT_ARRAY))
+        .withColumn("topic_ords", F.coalesce(F.col("topic_ords"), _empty("int")))
         .withColumn("known_journeys",
                     F.filter("sel_journeys", lambda j: F.array_contains(stages, j)))
         .withColumn("valid_sats", F.filter("sel_sats", lambda p: F.array_contains(pols, p)))
