@@ -6,7 +6,6 @@ codegen); none evaluates Python per row.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -20,11 +19,10 @@ _WS = r"(?U)[\s\x1c-\x1f]"
 _WS_CLASS = r"\s\x1c-\x1f"
 
 
-def _clean_pattern(allowed: str) -> str:
-    return "[^A-Za-z0-9" + re.escape(allowed).replace("-", r"\-") + "]+"
-
-
-CLEAN_PATTERN = _clean_pattern(config.CLEAN_ALLOWED_PUNCTUATION)
+# Runs of characters outside the cleaning allow-list: ASCII letters, digits and
+# the punctuation . , ! ? ; : ' " ( ) / % & - (the hyphen last, so literal).
+CLEAN_PATTERN = "[^A-Za-z0-9.,!?;:'\"()/%&-]+"
+ALLOWED_CHAR = "[A-Za-z0-9.,!?;:'\"()/%&-]"
 
 
 def null_missing_words(c: Column, words: Iterable[str] = config.MISSING_VALUE_WORDS) -> Column:
@@ -48,6 +46,21 @@ def clean_review(c: Column, pattern: str = CLEAN_PATTERN) -> Column:
     return F.when(cleaned == "", F.lit(None).cast("string")).otherwise(cleaned)
 
 
+def has_clean_text(c: Column, allowed: str = ALLOWED_CHAR) -> Column:
+    """True when cleaning leaves some text: the review holds an allowed character.
+
+    Equivalent to ``clean_review(c).isNotNull()`` but stops at the first
+    allowed character, so it is cheap to evaluate wherever the optimizer
+    places it (filters are pushed down to the scan).
+    """
+    return c.isNotNull() & F.regexp_like(c, F.lit(allowed))
+
+
+def clean_kept_review(c: Column, pattern: str = CLEAN_PATTERN) -> Column:
+    """``clean_review`` for text known to pass :func:`has_clean_text` (never empty)."""
+    return F.trim(F.regexp_replace(c, pattern, " "))
+
+
 def strip_ws(c: Column) -> Column:
     """Remove outer whitespace in Python's sense (not only ASCII spaces)."""
     return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")

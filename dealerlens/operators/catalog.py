@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from dealerlens import config
 from dealerlens.functions.text import collapse_ws, strip_ws, truncate_text
+from dealerlens.session import cut_lineage
 
 SLICE_KEYS = ("journey", "satisfaction")
 TOPIC_KEYS = ("journey", "satisfaction", "topic_id")
@@ -182,14 +183,19 @@ def class_term_scores(docs: DataFrame) -> DataFrame:
     topic id, outliers included, is a class: ``score = tf(t, c) / n(c) *
     ln(1 + A / f(t))`` where ``f(t)`` counts the term over the slice and ``A``
     is the integer part of the mean number of terms per class.
+
+    Term counts are computed once (documents without terms keep their class
+    through a null term) and materialised, since every other quantity is
+    derived from them; classes are bounded by the topics of a slice, so their
+    totals are broadcast.
     """
-    tf = (
-        docs.select(*TOPIC_KEYS, F.explode(ctfidf_terms(F.col("review"))).alias("term"))
+    counted = cut_lineage(
+        docs.select(*TOPIC_KEYS, F.explode_outer(ctfidf_terms(F.col("review"))).alias("term"))
         .groupBy(*TOPIC_KEYS, "term").agg(F.count(F.lit(1)).alias("tf"))
     )
-    classes = docs.select(*TOPIC_KEYS).distinct()
-    n_c = classes.join(tf.groupBy(*TOPIC_KEYS).agg(F.sum("tf").alias("n_c")), list(TOPIC_KEYS), "left") \
-        .select(*TOPIC_KEYS, F.coalesce(F.col("n_c"), F.lit(0)).alias("n_c"))
+    tf = counted.where(F.col("term").isNotNull())
+    n_c = counted.groupBy(*TOPIC_KEYS).agg(
+        F.sum(F.when(F.col("term").isNotNull(), F.col("tf")).otherwise(0)).alias("n_c"))
     avg_terms = n_c.groupBy(*SLICE_KEYS).agg(F.floor(F.avg("n_c")).alias("A"))
     f_t = tf.groupBy(*SLICE_KEYS, "term").agg(F.sum("tf").alias("f_t"))
     return (

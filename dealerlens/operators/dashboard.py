@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from dealerlens import config
 from dealerlens.functions.text import distinctive_tokens, hits_tokens, normalise_items, round3
+from dealerlens.session import cut_lineage
 
 MAX_CATALOG_TOPICS = 10_000
 MAX_SELECTIONS = 100_000
@@ -67,6 +68,19 @@ def read_processed_reviews(processed: DataFrame) -> DataFrame:
     )
 
 
+def stage_bit(stage: str) -> int:
+    return 1 << config.STAGES.index(stage)
+
+
+def flag_mask() -> Column:
+    """The row's stage flags as a bitmask (bit i set when stage i is flagged)."""
+    return sum(
+        (F.when(F.col(config.pred_col(s)) == 1, F.lit(stage_bit(s))).otherwise(F.lit(0))
+         for s in config.STAGES),
+        F.lit(0),
+    ).cast("int")
+
+
 def flag_of(journey: Column) -> Column:
     """The row's flag for the stage named by ``journey`` (null for unknown stages)."""
     flags = F.create_map(*[x for s in config.STAGES for x in (F.lit(s), F.col(config.pred_col(s)))])
@@ -359,6 +373,9 @@ def prepare_selections(selections: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("known_journeys",
                     F.filter("sel_journeys", lambda j: F.array_contains(stages, j)))
         .withColumn("valid_sats", F.filter("sel_sats", lambda p: F.array_contains(pols, p)))
+        .withColumn("known_mask", sum(
+            (F.when(F.array_contains("known_journeys", F.lit(st)), F.lit(stage_bit(st))).otherwise(F.lit(0))
+             for st in config.STAGES), F.lit(0)).cast("int"))
     )
 
 
@@ -371,9 +388,8 @@ def satisfaction_ok() -> Column:
 
 
 def journey_ok() -> Column:
-    return (F.size("sel_journeys") == 0) | F.exists(
-        "known_journeys", lambda j: flag_of(j) == 1
-    )
+    """Rows need ``flag_mask``: any known selected stage flagged (no stage list: all rows)."""
+    return (F.size("sel_journeys") == 0) | ((F.col("flag_mask").bitwiseAND(F.col("known_mask"))) != 0)
 
 
 def topic_ok() -> Column:
@@ -395,7 +411,7 @@ def selection_table(selections: DataFrame, catalog: DataFrame,
 def _filter_one(d: DataFrame, selections: DataFrame, catalog: DataFrame, selection_id: int,
                 condition: Column, needs_hits: bool) -> DataFrame:
     chosen = selection_table(selections.where(F.col("selection_id") == selection_id), catalog)
-    rows = with_topic_hits(d, catalog) if needs_hits else d
+    rows = (with_topic_hits(d, catalog) if needs_hits else d).withColumn("flag_mask", flag_mask())
     return rows.join(chosen, condition, "left_semi").select("review_id")
 
 
@@ -432,12 +448,16 @@ def selection_cube(d: DataFrame, catalog: DataFrame) -> DataFrame:
     Every selection predicate depends only on these columns, so selections are
     evaluated on the cube instead of on every review.
     """
-    flags = [config.pred_col(s) for s in config.STAGES]
-    return (
+    cube = (
         with_topic_hits(d, catalog)
-        .groupBy("store_name", "satisfaction", *flags, "hits")
+        .withColumn("flag_mask", flag_mask())
+        .groupBy("store_name", "satisfaction", "flag_mask", "hits")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # Every cube row is tested against every selection next; keep that work
+    # spread over the cluster even when the cube is small enough for adaptive
+    # execution to coalesce it into a few partitions.
+    return cube.repartition(cube.sparkSession.sparkContext.defaultParallelism)
 
 
 def _selection_pairs(cube: DataFrame, sel: DataFrame, condition: Column) -> DataFrame:
@@ -459,7 +479,7 @@ def selection_heatmaps(d: DataFrame, catalog: DataFrame, selections: DataFrame)
             stage_on = (F.size("known_journeys") == 0) | F.array_contains("known_journeys", F.lit(s))
             sat_on = (F.size("valid_sats") == 0) | F.array_contains("valid_sats", F.lit(p))
             cells_on.append(
-                F.sum(F.when(stage_on & sat_on & (F.col(config.pred_col(s)) == 1)
+                F.sum(F.when(stage_on & sat_on & (F.col("flag_mask").bitwiseAND(F.lit(stage_bit(s))) != 0)
                              & (F.col("satisfaction") == p), F.col("n")).otherwise(0))
                 .alias(_cell(s, p))
             )
@@ -480,40 +500,88 @@ def _at_least_three(*conds: Column) -> Column:
     return total >= 3
 
 
+def _facet_entries(d: DataFrame, catalog: DataFrame, sel: DataFrame, condition: Column,
+                   kinds: Sequence[str]) -> DataFrame:
+    """Distinct (selection_id, kind, value) facts from one pass over cube x selections.
+
+    Kinds: ``store`` (stores of rows kept by the other three filters),
+    ``satisfaction`` (likewise), ``journey`` (stages flagged in rows kept by
+    the store, satisfaction and topic filters) and ``hit`` (catalog_ords hit by
+    rows kept by the store, satisfaction and journey filters).
+    """
+    pairs = _selection_pairs(selection_cube(d, catalog), sel, condition)
+    ok_store, ok_sat, ok_j, ok_t = (F.col(c) for c in ("ok_store", "ok_sat", "ok_journey", "ok_topic"))
+
+    def entry(kind: str, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
+
+    def one(kind: str, cond: Column, value: Column) -> Column:
+        return F.when(cond, F.array(entry(kind, value))).otherwise(F.array().cast(_ENTRY_ARRAY))
+
+    parts = []
+    if "store" in kinds:
+        parts.append(one("store", ok_sat & ok_j & ok_t, F.col("store_name")))
+    if "satisfaction" in kinds:
+        parts.append(one("satisfaction",
+                         ok_store & ok_j & ok_t & F.col("satisfaction").isin(*config.SATISFACTIONS),
+                         F.col("satisfaction")))
+    if "journey" in kinds:
+        parts.append(F.when(ok_store & ok_sat & ok_t, F.array_compact(F.array(*[
+            F.when(F.col("flag_mask").bitwiseAND(F.lit(stage_bit(s))) != 0, entry("journey", F.lit(s)))
+            for s in config.STAGES
+        ]))).otherwise(F.array().cast(_ENTRY_ARRAY)))
+    if "hit" in kinds:
+        parts.append(F.when(ok_store & ok_sat & ok_j,
+                            F.transform("hits", lambda h: entry("hit", h))).otherwise(F.array().cast(_ENTRY_ARRAY)))
+    entries = (
+        pairs.select("selection_id", F.explode(F.concat(*parts)).alias("e"))
+        .select("selection_id", "e.kind", "e.value")
+        .distinct()
+    )
+    # Several facets read these facts; they are few (selections x facet
+    # values), so they are materialised once instead of recomputing the scan
+    # and the selection join per facet.
+    return cut_lineage(entries)
+
+
+_ENTRY_ARRAY = "array<struct<kind:string,value:string>>"
+
+
+def _stage_info(spark) -> DataFrame:
+    return spark.createDataFrame(
+        [(s, i + 1, config.STAGE_LABELS[s]) for i, s in enumerate(config.STAGES)],
+        "journey string, journey_ord int, label string")
+
+
 def linked_facets(d: DataFrame, catalog: DataFrame, selections: DataFrame) -> DataFrame:
     """Per selection, the values still available in each dimension under the other filters."""
-    cube = selection_cube(d, catalog)
     sel = selection_table(selections, catalog)
-    pairs = _selection_pairs(
-        cube, sel, _at_least_three(store_ok(), satisfaction_ok(), journey_ok(), topic_ok())
-    )
-    ok_store, ok_sat, ok_j, ok_t = (F.col(c) for c in ("ok_store", "ok_sat", "ok_journey", "ok_topic"))
-
+    entries = _facet_entries(
+        d, catalog, sel, _at_least_three(store_ok(), satisfaction_ok(), journey_ok(), topic_ok()),
+        ("store", "satisfaction", "journey", "hit"))
+    per_sel = Window.partitionBy("selection_id")
     stores = (
-        pairs.where(ok_sat & ok_j & ok_t).select("selection_id", F.col("store_name").alias("value"))
-        .distinct()
-        .withColumn("ord", F.row_number().over(
-            Window.partitionBy("selection_id").orderBy("value")) - 1)
-        .select("selection_id", F.lit("store").alias("facet"), "ord", "value",
-                F.col("value").alias("label"))
+        entries.where(F.col("kind") == "store")
+        .withColumn("ord", F.row_number().over(per_sel.orderBy("value")) - 1)
+        .select("selection_id", F.lit("store").alias("facet"), "ord", "value", F.col("value").alias("label"))
     )
     sat_ord = F.create_map(*[x for i, p in enumerate(config.SATISFACTIONS) for x in (F.lit(p), F.lit(i))])
     sats = (
-        pairs.where(ok_store & ok_j & ok_t & F.col("satisfaction").isin(*config.SATISFACTIONS))
-        .select("selection_id", F.col("satisfaction").alias("value")).distinct()
-        .withColumn("_o", F.try_element_at(sat_ord, F.col("value")))
-        .withColumn("ord", F.row_number().over(Window.partitionBy("selection_id").orderBy("_o")) - 1)
+        entries.where(F.col("kind") == "satisfaction")
+        .withColumn("ord", F.row_number().over(
+            per_sel.orderBy(F.try_element_at(sat_ord, F.col("value")))) - 1)
         .select("selection_id", F.lit("satisfaction").alias("facet"), "ord", "value",
                 F.col("value").alias("label"))
     )
+    stages = F.broadcast(_stage_info(d.sparkSession))
     journeys = (
-        _available_stages(pairs.where(ok_store & ok_sat & ok_t))
-        .withColumn("ord", F.row_number().over(
-            Window.partitionBy("selection_id").orderBy("journey_ord")) - 1)
+        entries.where(F.col("kind") == "journey").withColumnRenamed("value", "journey")
+        .join(stages, "journey")
+        .withColumn("ord", F.row_number().over(per_sel.orderBy("journey_ord")) - 1)
         .select("selection_id", F.lit("journey").alias("facet"), "ord",
                 F.col("journey").alias("value"), "label")
     )
-    topics = _topic_facet(pairs, catalog, sel).select(
+    topics = _topic_facet(entries, catalog, sel).select(
         "selection_id", F.lit("topic").alias("facet"), "ord", F.col("name").alias("value"),
         F.col("name").alias("label"),
     )
@@ -523,29 +591,11 @@ def linked_facets(d: DataFrame, catalog: DataFrame, selections: DataFrame) -> Da
     )
 
 
-def _available_stages(rows: DataFrame) -> DataFrame:
-    stage_info = F.array(*[
-        F.struct(F.lit(s).alias("journey"), F.lit(i + 1).alias("journey_ord"),
-                 F.lit(config.STAGE_LABELS[s]).alias("label"))
-        for i, s in enumerate(config.STAGES)
-    ])
-    return (
-        rows.select("selection_id", F.explode(
-            F.filter(stage_info, lambda st: flag_of(st["journey"]) == 1)).alias("st"))
-        .select("selection_id", "st.journey", "st.journey_ord", "st.label")
-        .distinct()
-    )
-
-
-def _topic_facet(pairs: DataFrame, catalog: DataFrame, sel: DataFrame) -> DataFrame:
-    ok_store, ok_sat, ok_j, ok_t = (F.col(c) for c in ("ok_store", "ok_sat", "ok_journey", "ok_topic"))
-    available = _available_stages(pairs.where(ok_store & ok_sat & ok_t)).select(
-        "selection_id", "journey")
-    hit = (
-        pairs.where(ok_store & ok_sat & ok_j)
-        .select("selection_id", F.explode("hits").alias("catalog_ord"))
-        .distinct()
-    )
+def _topic_facet(entries: DataFrame, catalog: DataFrame, sel: DataFrame) -> DataFrame:
+    available = entries.where(F.col("kind") == "journey").select(
+        "selection_id", F.col("value").alias("journey"))
+    hit = entries.where(F.col("kind") == "hit").select(
+        "selection_id", F.col("value").cast("int").alias("catalog_ord"))
     all_stages = F.array(*[F.lit(s) for s in config.STAGES])
     scope = sel.select(
         "selection_id", "valid_sats",
@@ -572,9 +622,7 @@ def _topic_facet(pairs: DataFrame, catalog: DataFrame, sel: DataFrame) -> DataFr
 def topic_facet(d: DataFrame, catalog: DataFrame, selections: DataFrame) -> DataFrame:
     """Per selection, distinct topic names with matching reviews under the store,
     satisfaction and journey filters, in scope-stage then catalog order."""
-    cube = selection_cube(d, catalog)
     sel = selection_table(selections, catalog)
-    pairs = _selection_pairs(
-        cube, sel, store_ok() & satisfaction_ok() & (journey_ok() | topic_ok())
-    )
-    return _topic_facet(pairs, catalog, sel)
+    entries = _facet_entries(
+        d, catalog, sel, store_ok() & satisfaction_ok() & (journey_ok() | topic_ok()), ("journey", "hit"))
+    return _topic_facet(entries, catalog, sel)

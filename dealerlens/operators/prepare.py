@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealerlens import config
-from dealerlens.functions.text import clean_review
+from dealerlens.functions.text import clean_kept_review, clean_review, has_clean_text
 
 KEY = "_match_key"
 
@@ -36,15 +36,17 @@ def with_clean_review(raw: DataFrame) -> DataFrame:
     return raw.withColumn("review_clean", clean_review(F.col("review")))
 
 
-def drop_empty_reviews(cleaned: DataFrame) -> DataFrame:
+def drop_empty_reviews(raw: DataFrame) -> DataFrame:
     """Rows whose cleaned text is non-empty, with ``review`` replaced by it.
 
-    ``cleaned`` is the output of :func:`with_clean_review`.  The number of rows
-    removed is ``empty_review_removed_count`` of :func:`run_metrics`, counted
-    in the same pass as the other metrics instead of by a separate action.
+    The filter tests for one allowed character (cheap, and safe to push down
+    to the scan); the full cleaning runs once, on the rows kept.  The number
+    of rows removed is ``empty_review_removed_count`` of ``run_metrics``,
+    counted in the same pass as the other metrics instead of by a separate
+    action.
     """
-    return cleaned.where(F.col("review_clean").isNotNull()).select(
-        "review_id", "store_name", "stars", F.col("review_clean").alias("review")
+    return raw.where(has_clean_text(F.col("review"))).select(
+        "review_id", "store_name", "stars", clean_kept_review(F.col("review")).alias("review")
     )
 
 

@@ -8,12 +8,12 @@ from dealerlens.operators import catalog as ops
 from dealerlens.plans import inputs
 from dealerlens.session import scratch_path
 from dealerlens.sources import catalog_json
-from dealerlens.sources.tables import read_table
+from dealerlens.sources.tables import read_fact_table, read_table
 from dealerlens.sources.writers import write_text_document
 
 
 def _assignments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "topic_assignments")
+    return read_fact_table(spark, base_dir, "topic_assignments")
 
 
 def slice_reviews(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealerlens.operators import classify as ops
 from dealerlens.plans import inputs
 from dealerlens.session import scratch_path
-from dealerlens.sources.tables import read_table
+from dealerlens.sources.tables import read_fact_table, read_table
 
 MAX_LEN = 64
 
@@ -23,7 +23,7 @@ def encode_reviews(spark: SparkSession, base_dir: str, max_len: int = MAX_LEN) -
 
 
 def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "journey_labels")
+    return read_fact_table(spark, base_dir, "journey_labels")
 
 
 def train_classifier(labels: DataFrame) -> ops.TfidfLogisticScorer:

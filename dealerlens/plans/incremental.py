@@ -25,7 +25,7 @@ from dealerlens.plans import inputs
 from dealerlens.plans.preprocess import preprocess
 from dealerlens.session import cut_lineage
 from dealerlens.sources.readers import read_raw_reviews
-from dealerlens.sources.tables import read_table
+from dealerlens.sources.tables import read_fact_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +93,6 @@ def incremental_preprocess_reviews(spark: SparkSession, base_dir: str, table_pat
                                    since: datetime) -> DataFrame:
     """Upsert reviews received since ``since`` into the processed table at ``table_path``."""
     result = upsert_since(
-        spark, read_table(spark, base_dir, "dealer_reviews"), inputs.saved_predictions(spark, base_dir),
+        spark, read_fact_table(spark, base_dir, "dealer_reviews"), inputs.saved_predictions(spark, base_dir),
         table_path, since, raise_on_failure=False)
     return result.table

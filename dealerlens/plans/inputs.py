@@ -17,15 +17,15 @@ from dealerlens.operators.prepare import (
     with_clean_review,
 )
 from dealerlens.sources.readers import read_raw_reviews, read_saved_predictions
-from dealerlens.sources.tables import read_table
+from dealerlens.sources.tables import read_fact_table, read_table
 
 
 def raw_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_raw_reviews(read_table(spark, base_dir, "dealer_reviews"))
+    return read_raw_reviews(read_fact_table(spark, base_dir, "dealer_reviews"))
 
 
 def saved_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_saved_predictions(read_table(spark, base_dir, "journey_scores"))
+    return read_saved_predictions(read_fact_table(spark, base_dir, "journey_scores"))
 
 
 def cleaned_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def cleaned_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labelled_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return label_satisfaction(drop_empty_reviews(cleaned_reviews(spark, base_dir)))
+    return label_satisfaction(drop_empty_reviews(raw_reviews(spark, base_dir)))
 
 
 def processed_reviews(spark: SparkSession, base_dir: str) -> DataFrame:

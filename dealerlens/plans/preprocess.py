@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dealerlens.operators import prepare, quality
 from dealerlens.plans import inputs
 from dealerlens.session import scratch_path
-from dealerlens.sources.tables import read_table
+from dealerlens.sources.tables import read_fact_table, read_table
 from dealerlens.sources.writers import write_processed_reviews as write_table
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ class PreprocessResult:
 def preprocess(raw: DataFrame, saved: DataFrame | None, classifier=None) -> tuple[DataFrame, DataFrame]:
     """(cleaned raw rows, processed rows PR) as lazy plans."""
     cleaned = prepare.with_clean_review(raw)
-    labelled = prepare.label_satisfaction(prepare.drop_empty_reviews(cleaned))
+    labelled = prepare.label_satisfaction(prepare.drop_empty_reviews(raw))
     processed = prepare.classify_journeys(labelled, classifier=classifier, saved=saved)
     return cleaned, processed
 
@@ -127,7 +127,7 @@ def read_raw_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 def project_raw_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     from dealerlens.sources.readers import project_raw_reviews as project
 
-    return project(read_table(spark, base_dir, "dealer_reviews"))
+    return project(read_fact_table(spark, base_dir, "dealer_reviews"))
 
 
 def read_saved_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_empty_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare.drop_empty_reviews(inputs.cleaned_reviews(spark, base_dir))
+    return prepare.drop_empty_reviews(inputs.raw_reviews(spark, base_dir))
 
 
 def label_satisfaction(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,11 +173,11 @@ def validate_processed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.run_metrics(inputs.cleaned_reviews(spark, base_dir))
+    return quality.run_metrics(inputs.raw_reviews(spark, base_dir))
 
 
 def approx_run_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.approx_run_metrics(inputs.cleaned_reviews(spark, base_dir))
+    return quality.approx_run_metrics(inputs.raw_reviews(spark, base_dir))
 
 
 def journey_totals(spark: SparkSession, base_dir: str) -> DataFrame:
