@@ -81,12 +81,6 @@ def flag_mask() -> Column:
     ).cast("int")
 
 
-def flag_of(journey: Column) -> Column:
-    """The row's flag for the stage named by ``journey`` (null for unknown stages)."""
-    flags = F.create_map(*[x for s in config.STAGES for x in (F.lit(s), F.col(config.pred_col(s)))])
-    return F.try_element_at(flags, journey)
-
-
 # --------------------------------------------------------------------------
 # Heatmaps
 # --------------------------------------------------------------------------
@@ -197,6 +191,7 @@ def catalog_array(catalog: DataFrame, max_topics: int = MAX_CATALOG_TOPICS) -> C
     items = [
         F.struct(
             F.lit(r["catalog_ord"]).cast("int").alias("catalog_ord"),
+            F.lit(stage_bit(r["journey"]) if r["journey"] in config.STAGES else 0).alias("bit"),
             F.lit(r["journey"]).cast("string").alias("journey"),
             F.lit(r["satisfaction"]).cast("string").alias("satisfaction"),
             F.array(*[F.lit(t) for t in r["distinctive"]]).cast("array<string>").alias("tokens"),
@@ -205,21 +200,23 @@ def catalog_array(catalog: DataFrame, max_topics: int = MAX_CATALOG_TOPICS) -> C
     ]
     if not items:
         return F.array().cast(
-            "array<struct<catalog_ord:int,journey:string,satisfaction:string,tokens:array<string>>>")
+            "array<struct<catalog_ord:int,bit:int,journey:string,satisfaction:string,tokens:array<string>>>")
     return F.array(*items)
 
 
 def _topic_hit(topic: Column) -> Column:
-    return (flag_of(topic["journey"]) == 1) & hits_tokens(F.col("review_lc"), topic["tokens"])
+    """The row (with ``_flags``, its stage bitmask) is flagged for the topic's stage
+    and the topic's tokens hit its text."""
+    return (F.col("_flags").bitwiseAND(topic["bit"]) != 0) & hits_tokens(F.col("review_lc"), topic["tokens"])
 
 
 def with_topic_hits(d: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``hits``: catalog_ords of topics whose stage the review is flagged for and
     whose tokens occur in its text (polarity ignored)."""
     topics = catalog_array(catalog)
-    return d.withColumn(
+    return d.withColumn("_flags", flag_mask()).withColumn(
         "hits", F.transform(F.filter(topics, _topic_hit), lambda t: t["catalog_ord"])
-    )
+    ).drop("_flags")
 
 
 def match_topic_keywords(d: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -245,6 +242,7 @@ def _cell_topic_hits(d: DataFrame, catalog: DataFrame, extra_keys: Sequence[str]
     )
     return (
         d.where(F.col("satisfaction").isin(*config.SATISFACTIONS))
+        .withColumn("_flags", flag_mask())
         .select(*extra_keys, "satisfaction", "stars", F.explode(keep).alias("t"))
         .select(*extra_keys, F.col("t.journey").alias("journey"), "satisfaction",
                 F.col("t.catalog_ord").alias("catalog_ord"), "stars")
