@@ -1,4 +1,7 @@
-"""Topic catalog building, catalog documents, naming and recommendation parsing."""
+"""Topic catalog building, catalog documents, naming and recommendation parsing.
+
+Topics, catalog documents and generator replies here are made up for the tests.
+"""
 
 import json
 

@@ -1,4 +1,7 @@
-"""Dashboard analytics on small hand-written rows."""
+"""Dashboard analytics on small hand-written rows.
+
+Stores, reviews, topics and selections here are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,7 @@
-"""Reading, cleaning, labelling, thresholds and the prediction merge on small rows."""
+"""Reading, cleaning, labelling, thresholds and the prediction merge on small rows.
+
+Stores, ratings and review texts here are made up for the tests.
+"""
 
 import os
 

@@ -1,4 +1,7 @@
-"""Results stay whole when one store holds a third of all reviews."""
+"""Results stay whole when one store holds a third of all reviews.
+
+The reviews, stores and requests are generated for the test, not real data.
+"""
 
 import random
 
