@@ -187,3 +187,14 @@ def test_incremental_upsert_equals_full_run(spark):
     full = inputs.processed_reviews(spark, base)
     assert result.table.count() == full.count()
     assert result.table.exceptAll(full).count() == 0
+
+
+def test_default_embeddings_are_unit_or_zero_and_follow_text(spark):
+    rows = [(1, "the the"), (2, "the service"), (3, "the"), (4, "..."), (5, "the service")]
+    df = spark.createDataFrame(rows, "review_id long, review string")
+    got = {r["review_id"]: np.array(r["embedding"]) for r in discovery.embed_reviews(df, dim=32).collect()}
+    assert len({len(v) for v in got.values()}) == 1
+    for rid in (1, 2, 3, 5):
+        assert abs(np.linalg.norm(got[rid]) - 1) < 1e-9
+    assert not got[4].any()
+    assert np.array_equal(got[2], got[5])
