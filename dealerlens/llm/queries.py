@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealerlens.llm.near_duplicates import group_near_duplicates
 from dealerlens.llm.sharding import shard_documents
 from dealerlens.llm.simhash import fingerprint_with_edits
 from dealerlens.llm.token_files import read_token_files, write_token_files
@@ -33,3 +34,8 @@ def text_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deal all documents into 24 shards of equal row counts that keep equal texts together."""
     return shard_documents(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group all documents whose texts are near-duplicates."""
+    return group_near_duplicates(read_table(spark, base_dir, "documents"))

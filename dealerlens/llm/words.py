@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -117,10 +117,10 @@ def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def distinct_in_texts(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort the hashes of each text and drop repeats within it."""
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((hashes, owner))
-    ordered = hashes[order]
+    ordered = hashes.copy()
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        ordered[a:b].sort()
     new = np.ones(len(ordered), dtype=bool)
-    new[1:] = (ordered[1:] != ordered[:-1]) | (owner[1:] != owner[:-1])
-    kept = np.bincount(owner[new], minlength=len(bounds) - 1)
-    return ordered[new], np.concatenate([[0], np.cumsum(kept)])
+    new[1:] = ordered[1:] != ordered[:-1]
+    new[bounds[:-1][bounds[:-1] < len(ordered)]] = True
+    return ordered[new], np.concatenate([[0], np.cumsum(new)])[bounds]
