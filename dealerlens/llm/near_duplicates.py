@@ -26,9 +26,11 @@ PERCENT = 75
 TOKENS = 128
 TREES = 4
 LEAF = 24
-# Two tokens are chosen in a node of the first levels and one below, so that a
-# pair at the threshold stays together in a tree with a chance of nine in ten.
-_FIRST_LEVELS = 3
+# Two tokens are chosen in a node of the first levels and one below.  After the
+# first step, a pair at the threshold is still together in a tree with a chance
+# of nine in ten.
+_FIRST_STEP = 3
+_DOUBLE_LEVELS = 6
 _LEVELS = 15
 _CHOICES = TOKENS // 16
 # Pairs that share fewer tokens fall short of the threshold by over four
@@ -59,15 +61,18 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _branch(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Follow all chosen paths from level ``first`` to ``last``: rows of node, id, tokens in, node and id out."""
+    """Follow all chosen paths from level ``first`` to ``last``.
+
+    Rows of an id's nodes, the id and its tokens come in, rows of node and id go out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 4096):
                 batch = whole.slice(start, 4096)
                 tokens = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype="<u4").reshape(-1, TOKENS).astype(np.uint64)
-                rows = np.arange(len(tokens))
-                paths = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+                rows = np.repeat(np.arange(len(tokens)), batch.column(0).value_lengths().to_numpy(zero_copy_only=False))
+                paths = batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
                 if not first:
                     paths = np.concatenate([paths + np.uint64(t) for t in range(TREES)])
                     rows = np.tile(rows, TREES)
@@ -75,7 +80,7 @@ def _branch(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                     drawn = mix(paths + np.uint64(level))
                     choice = (drawn % np.uint64(_CHOICES)).astype(np.int64)
                     chosen = [choice]
-                    if level < _FIRST_LEVELS:
+                    if level < _DOUBLE_LEVELS:
                         chosen.append((choice + 1 + ((drawn >> np.uint64(8)) % np.uint64(_CHOICES - 1)).astype(np.int64)) % _CHOICES)
                     places = [level * _CHOICES + c for c in chosen]
                     paths = np.concatenate([mix(paths ^ mix(tokens[rows, p] + (p.astype(np.uint64) << np.uint64(32)))) for p in places])
@@ -123,10 +128,10 @@ def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
 def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Pairs that share a small node, and the members of nodes that never got small."""
     found: DataFrame | None = None
-    rows = sets.select(F.lit(0).cast("long").alias("node"), "id", "tokens")
+    rows = sets.select(F.array(F.lit(0).cast("long")).alias("nodes"), "id", "tokens")
     level = 0
     while True:
-        step = _FIRST_LEVELS if not level else min(level + 4, _LEVELS)
+        step = _FIRST_STEP if not level else min(level + 4, _LEVELS)
         nodes = cut_lineage(rows.mapInArrow(_branch(level, step), "node long, id long"), "nodes")
         level = step
         sizes = cut_lineage(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
@@ -143,7 +148,9 @@ def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         if level == _LEVELS:
             # Its sets agree on 15 tokens, so most are linked with any one of them.
             return found.unionByName(active.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b"))).distinct(), active.select("node", "id", "least")
-        rows = active.select("node", "id").join(sets.select("id", "tokens"), "id").select("node", "id", "tokens")
+        # An id is in a bounded number of nodes, however many ids a node has.
+        rows = (active.groupBy("id").agg(F.collect_set("node").alias("nodes"))
+                .join(sets.select("id", "tokens"), "id").select("nodes", "id", "tokens"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:

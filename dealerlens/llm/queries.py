@@ -6,10 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealerlens.llm.benchmark_leaks import find_benchmark_leaks
+from dealerlens.llm.language import identify_languages
 from dealerlens.llm.near_duplicates import group_near_duplicates
+from dealerlens.llm.pieces import encode_pieces
 from dealerlens.llm.sharding import shard_documents
 from dealerlens.llm.simhash import fingerprint_with_edits
 from dealerlens.llm.token_files import read_token_files, write_token_files
+from dealerlens.llm.toxicity import score_toxicity
 from dealerlens.session import scratch_path
 from dealerlens.sources.tables import read_table
 
@@ -39,3 +43,23 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all documents whose texts are near-duplicates."""
     return group_near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict the language of all documents."""
+    return identify_languages(read_table(spark, base_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents for toxicity, as the labels mark it."""
+    return score_toxicity(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model and decode them again."""
+    return encode_pieces(read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List all documents that hold items of the benchmark."""
+    return find_benchmark_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

@@ -18,6 +18,8 @@ CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
+_APART = _SPACE.copy()
+_APART[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -73,11 +75,15 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Find and hash the words of the texts that start at ``bounds``."""
+def find_words(data: np.ndarray, bounds: np.ndarray, punctuation: bool = True) -> Words:
+    """Find and hash the words of the texts that start at ``bounds``.
+
+    Without ``punctuation``, ASCII marks separate words as white space does.
+    """
+    space = _SPACE if punctuation else _APART
     lowered = _LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(_SPACE[data], out=inside[:-1])
+    np.logical_not(space[data], out=inside[:-1])
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = bounds[:-1][bounds[:-1] < len(data)]
@@ -124,3 +130,9 @@ def distinct_in_texts(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarra
     new[1:] = ordered[1:] != ordered[:-1]
     new[bounds[:-1][bounds[:-1] < len(ordered)]] = True
     return ordered[new], np.concatenate([[0], np.cumsum(new)])[bounds]
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All of ``start, start + 1, ...`` for each start, as many as its size, in a row."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
