@@ -12,6 +12,7 @@ from dealerlens.llm.near_duplicates import group_near_duplicates
 from dealerlens.llm.pieces import encode_pieces
 from dealerlens.llm.sharding import shard_documents
 from dealerlens.llm.simhash import fingerprint_with_edits
+from dealerlens.llm.suffix_tree import score_with_suffix_tree
 from dealerlens.llm.token_files import read_token_files, write_token_files
 from dealerlens.llm.toxicity import score_toxicity
 from dealerlens.session import scratch_path
@@ -63,3 +64,8 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """List all documents that hold items of the benchmark."""
     return find_benchmark_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def suffix_tree_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents with a language model learned from six in seven of them."""
+    return score_with_suffix_tree(read_table(spark, base_dir, "documents"))
