@@ -112,27 +112,39 @@ def fit_languages(documents: DataFrame) -> LanguageModel | None:
     return LanguageModel.fit([r[0] for r in rows], np.stack([np.frombuffer(r[1], dtype=np.float32) for r in rows])) if rows else None
 
 
+def _predict(known: LanguageModel | None, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    for first, data, bounds in chunks(texts):
+        n = len(bounds) - 1
+        written = pc.fill_null(pc.match_substring_regex(texts.slice(first, n), r"\p{L}"), False)
+        languages, score = known.predict(data, bounds) if known else (["und"] * n, np.zeros(n))
+        far = (score < 1 - FARTHEST) & (np.diff(bounds) >= SURE_CHARS)
+        yield pa.RecordBatch.from_arrays(
+            [pc.if_else(written, pa.array(languages, pa.string()), "und"), pc.if_else(written, pa.array(score, pa.float64()), 0.0),
+             pc.or_(pc.invert(written), pa.array(far))], names=["lang_pred", "score", "rejected"])
+
+
 def _identify(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: LanguageModel | None = model.value
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            for first, data, bounds in chunks(texts):
-                rows = batch.slice(first, len(bounds) - 1)
-                written = pc.fill_null(pc.match_substring_regex(texts.slice(first, len(rows)), r"\p{L}"), False)
-                if known is None:
-                    languages, score = ["und"] * len(rows), np.zeros(len(rows))
-                else:
-                    languages, score = known.predict(data, bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[:-1], pc.if_else(written, pa.array(languages, pa.string()), "und"),
-                     pc.if_else(written, pa.array(score, pa.float64()), 0.0),
-                     pc.or_(pc.invert(written), pa.array((score < 1 - FARTHEST) & (np.diff(bounds) >= SURE_CHARS)))],
-                    names=[*rows.schema.names[:-1], "lang_pred", "score", "rejected"])
+            first = 0
+            for found in _predict(model.value, batch.column(2)):
+                rows = batch.slice(first, len(found))
+                first += len(found)
+                yield pa.RecordBatch.from_arrays([*rows.columns[:2], *found.columns], names=[*rows.schema.names[:2], *found.schema.names])
 
     return run
 
 
+def rejection_column(model: LanguageModel | None, text: str = "text") -> Column:
+    """Whether each row's text is in none of the learned languages, to filter by."""
+
+    @F.arrow_udf("boolean")
+    def rejected(texts: pa.Array) -> pa.Array:
+        return pa.chunked_array([x.column(2) for x in _predict(model, texts)], pa.bool_()).combine_chunks()
+
+    return rejected(text)
+
+
 def identify_languages(documents: DataFrame) -> DataFrame:
     """Predict the language of every document from its text.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealerlens.llm.benchmark_leaks import find_benchmark_leaks
 from dealerlens.llm.language import identify_languages
+from dealerlens.llm.main_text import extract_main_text
 from dealerlens.llm.near_duplicates import group_near_duplicates
 from dealerlens.llm.pieces import encode_pieces
 from dealerlens.llm.sharding import shard_documents
@@ -69,3 +70,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def suffix_tree_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all documents with a language model learned from six in seven of them."""
     return score_with_suffix_tree(read_table(spark, base_dir, "documents"))
+
+
+def main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    return extract_main_text(read_table(spark, base_dir, "pages"))

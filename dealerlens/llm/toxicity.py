@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealerlens.llm.language import bounded_sample, is_held_out
@@ -231,6 +231,16 @@ def _score(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
     return run
 
 
+def toxicity_column(model: ToxicityModel, text: str = "text") -> Column:
+    """The score of a fitted model for each row's text, to filter by."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *[model.score(data, bounds) for _, data, bounds in chunks(texts)]]))
+
+    return score(text)
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document for toxicity.
 
