@@ -125,38 +125,47 @@ def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two")
 
 
+def _pivots(nodes: DataFrame) -> DataFrame:
+    return nodes.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b"))
+
+
 def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Pairs that share a small node, and the members of nodes that never got small."""
-    found: DataFrame | None = None
+    """Pairs to confirm, and the members of nodes in crowded places.
+
+    Where few sets meet in the first step, all pairs are candidates.  Where many
+    do, the paths go on.  The sets in a later node agree on seven tokens or
+    more, so most are linked with any one of them: only pairs with its first
+    member are candidates, and the node is returned for a look at the rest.
+    """
     rows = sets.select(F.array(F.lit(0).cast("long")).alias("nodes"), "id", "tokens")
-    level = 0
+    level, found, crowded = 0, None, None
     while True:
         step = _FIRST_STEP if not level else min(level + 4, _LEVELS)
         nodes = cut_lineage(rows.mapInArrow(_branch(level, step), "node long, id long"), "nodes")
-        level = step
-        sizes = cut_lineage(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
+        sizes = cut_lineage(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"), F.max("id").alias("b"))
                             .where("n > 1"), "node-sizes")
-        members = (nodes.join(sizes.where(f"n between 3 and {LEAF}").select("node"), "node")
-                   .groupBy("node").agg(F.collect_list("id").alias("ids")))
-        pairs = (members.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a < b")
-                 .unionByName(sizes.where("n = 2").select("a", "b")))
-        found = pairs if found is None else found.unionByName(pairs)
+        small = sizes.where(f"n between 3 and {LEAF}") if step < _LEVELS else sizes.where("n > 2")
+        met = nodes.join(small.select("node", "least"), "node").select("node", "id", "least")
+        twos = sizes.where("n = 2").select(F.col("least").alias("a"), "b")
+        if not level:
+            members = met.groupBy("node").agg(F.collect_list("id").alias("ids"))
+            found = (members.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a < b").unionByName(twos))
+        else:
+            found = found.unionByName(twos).unionByName(_pivots(met))
+            crowded = met if crowded is None else crowded.unionByName(met)
+        level = step
         large = sizes.where(f"n > {LEAF}")
-        if large.isEmpty():
-            return found.distinct(), None
-        active = nodes.join(large.select("node", F.col("a").alias("least")), "node")
-        if level == _LEVELS:
-            # Its sets agree on 15 tokens, so most are linked with any one of them.
-            return found.unionByName(active.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b"))).distinct(), active.select("node", "id", "least")
+        if level == _LEVELS or large.isEmpty():
+            return found.distinct(), crowded
         # An id is in a bounded number of nodes, however many ids a node has.
-        rows = (active.groupBy("id").agg(F.collect_set("node").alias("nodes"))
+        rows = (nodes.join(large.select("node"), "node").groupBy("id").agg(F.collect_set("node").alias("nodes"))
                 .join(sets.select("id", "tokens"), "id").select("nodes", "id", "tokens"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     alike = cut_lineage(_with_both(pairs, sets, "tokens").mapInArrow(_alike, "a long, b long"), "alike")
     needed = alike.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = cut_lineage(texts.join(needed, "id", "left_semi").select("id", "text").mapInArrow(_sets, "id long, runs binary"), "sets")
+    full = cut_lineage(texts.join(needed.hint("merge"), "id", "left_semi").select("id", "text").mapInArrow(_sets, "id long, runs binary"), "sets")
     return cut_lineage(_with_both(alike, full.dropDuplicates(["id"]), "runs").mapInArrow(_confirm, "a long, b long"), "links")
 
 
@@ -181,7 +190,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links = _links(pairs, sets, texts)
     groups = cut_lineage(connected_components(links), "groups")
     if crowded is not None:
-        # What the first member of a large node is not linked with is compared with all of the node.
+        # What is not in the group of a node's first member is compared with all of the node.
         grouped = crowded.join(groups, "id", "left").select("node", "least", "id", F.coalesce("component", "id").alias("group"))
         first = grouped.where("id = least").select("node", F.col("group").alias("main"))
         grouped = cut_lineage(grouped.join(first, "node"), "large-nodes")
