@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from dealerlens.llm.language import bounded_sample, is_held_out
 from dealerlens.llm.words import chunks, find_words
+from dealerlens.session import cut_lineage
 
 # The model learns from about so many labelled documents of either kind.
-TEXTS_PER_LABEL = 6000
+TEXTS_PER_LABEL = 2000
 MOST_TERMS = 5000
 LEAST_TEXTS = 4
 # A term must be this many times as frequent in toxic texts, and its excess there
@@ -30,6 +31,7 @@ LEAST_EXCESS = 5.0
 FUZZY_LENGTH = 5
 CONTEXT_WORDS = 8
 TOXIC = 0.3
+BATCH_BYTES = 8 << 20
 
 _MARKS = np.zeros(256, dtype=bool)
 _MARKS[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
@@ -116,25 +118,32 @@ class Lexicon:
         """For each text, the weights of terms meant, misspelled and quoted, and the first per 100 words."""
         words = find_words(data, bounds)
         out = np.zeros((len(bounds) - 1, 4))
-        starts, ends = words.starts.copy(), words.ends.copy()
+        if not len(words.hashes):
+            return out
+        # Each distinct word is looked up once; only hits are looked at in their place.
+        _, sample, same = np.unique(words.hashes, return_index=True, return_inverse=True)
+        starts, ends = words.starts[sample], words.ends[sample]
         for _ in range(3):
-            starts += (starts < ends - 1) & _MARKS[data[np.minimum(starts, len(data) - 1)]] if len(data) else 0
-            ends -= (ends > starts + 1) & _MARKS[data[ends - 1]] if len(data) else 0
+            starts = starts + ((starts < ends - 1) & _MARKS[data[starts]])
+            ends = ends - ((ends > starts + 1) & _MARKS[data[ends - 1]])
         long = np.flatnonzero(ends - starts >= 3)
         low = words.lowered.astype(np.int64)
         head = low[starts[long]] << 8 | low[starts[long] + 1]
         tail = low[ends[long] - 2] << 8 | low[ends[long] - 1]
-        likely = long[self.heads[head] | self.tails[tail]]
         text = words.lowered.tobytes()
-        owners = np.searchsorted(words.bounds, likely, side="right") - 1
-        for word, owner in zip(likely.tolist(), owners.tolist(), strict=True):
-            edits, weight = self.match(text[starts[word]:ends[word]].decode(errors="replace"))
-            if edits < 2:
-                first, last = max(word - CONTEXT_WORDS, words.bounds[owner]), min(word + CONTEXT_WORDS, words.bounds[owner + 1] - 1)
-                before = text[words.starts[first]:starts[word]].decode(errors="replace")
-                after = text[ends[word]:words.ends[last]].decode(errors="replace")
-                quoted = sum(before.count(q) for q in _QUOTES) % 2 == 1 and any(q in after for q in _QUOTES)
-                out[owner, 2 if quoted else edits] += weight
+        edits, weights = np.full(len(sample), 2), np.zeros(len(sample))
+        for word in long[self.heads[head] | self.tails[tail]].tolist():
+            edits[word], weights[word] = self.match(text[starts[word]:ends[word]].decode(errors="replace"))
+        hits = np.flatnonzero(edits[same] < 2)
+        owners = np.searchsorted(words.bounds, hits, side="right") - 1
+        for hit, owner in zip(hits.tolist(), owners.tolist(), strict=True):
+            word = same[hit]
+            first, last = max(hit - CONTEXT_WORDS, words.bounds[owner]), min(hit + CONTEXT_WORDS, words.bounds[owner + 1] - 1)
+            shift = words.starts[hit] - words.starts[sample[word]]
+            before = text[words.starts[first]:starts[word] + shift].decode(errors="replace")
+            after = text[ends[word] + shift:words.ends[last]].decode(errors="replace")
+            quoted = sum(before.count(q) for q in _QUOTES) % 2 == 1 and any(q in after for q in _QUOTES)
+            out[owner, 2 if quoted else edits[word]] += weights[word]
         out[:, 3] = 100 * out[:, 0] / (np.diff(words.bounds) + 20)
         return out
 
@@ -179,9 +188,11 @@ def _learn_terms(sample: DataFrame) -> dict[str, float]:
 
     The weight of a term is the logarithm of how many times as often it occurs there.
     """
-    trimmed = F.transform(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), lambda w: F.regexp_replace(w, r"^\p{Punct}+|\p{Punct}+$", ""))
-    words = (sample.select("toxic", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"), "doc_id", F.explode(trimmed).alias("word"))
-             .where("length(word) >= 3").groupBy("toxic", "half", "doc_id", "word").agg(F.count(F.lit(1)).alias("n")))
+    marks = F.lit("".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()))
+    words = cut_lineage(
+        sample.select("toxic", "doc_id", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
+        .groupBy("toxic", "doc_id", F.btrim("word", marks).alias("word")).agg(F.count(F.lit(1)).alias("n"))
+        .where("length(word) >= 3").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2))), "lexicon-words")
     sizes = {toxic: (texts, n) for toxic, texts, n in words.groupBy("toxic").agg(F.count_distinct("doc_id"), F.sum("n")).collect()}
     if len(sizes) < 2:
         return {}
@@ -198,7 +209,10 @@ def _learn_terms(sample: DataFrame) -> dict[str, float]:
     kept = (counted.where(f"bad >= {LEAST_TEXTS} and one > 0 and one < bad")
             .where((odds >= LEAST_ODDS) & (F.col("bad") / expected >= LEAST_ODDS) & ((F.col("bad") - expected) / F.sqrt(expected + 1) >= LEAST_EXCESS))
             .orderBy(F.col("bad").desc(), "term").limit(MOST_TERMS))
-    return {term: min(6.0, weight) for term, weight in kept.select("term", F.log(odds)).collect()}
+    found = {term: (min(6.0, weight), texts) for term, weight, texts in kept.select("term", F.log(odds), "bad").collect()}
+    # A word that is one of many with the same telling beginning adds nothing to it.
+    return {term: weight for term, (weight, texts) in found.items()
+            if term.endswith("*") or all(found.get(term[:n] + "*", (0, 0))[1] < 1.5 * texts for n in (4, 5, 6))}
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -213,7 +227,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, bounds in chunks(batch.column(1)):
+            for first, data, bounds in chunks(batch.column(1), BATCH_BYTES):
                 hits = lexicon.hits(data, bounds)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(hits)), *[pa.array(x) for x in hits.T]], names=["toxic", "a", "b", "c", "d"])
 
@@ -224,7 +238,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 def _score(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, bounds in chunks(batch.column(1)):
+            for first, data, bounds in chunks(batch.column(1), BATCH_BYTES):
                 scores = model.value.score(data, bounds)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(scores)), pa.array(scores)], names=["doc_id", "score"])
 
