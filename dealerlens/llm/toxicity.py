@@ -32,6 +32,8 @@ FUZZY_LENGTH = 5
 CONTEXT_WORDS = 8
 TOXIC = 0.3
 BATCH_BYTES = 8 << 20
+# Misspellings are sought of words in this share of the toxic texts.
+COMMON = 0.02
 
 _MARKS = np.zeros(256, dtype=bool)
 _MARKS[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
@@ -40,9 +42,13 @@ _QUOTES = '"“”„«»'
 
 @dataclass
 class Lexicon:
-    """A trie of words and beginnings of words (marked by a final ``*``), each with its weight."""
+    """A trie of words and beginnings of words (marked by a final ``*``), each with its weight.
+
+    Misspellings are sought of the ``common`` words, or of all where it is None.
+    """
 
     terms: dict[str, float]
+    common: frozenset[str] | None = None
     trie: dict = field(default_factory=dict)
     seen: dict[str, tuple[int, float]] = field(default_factory=dict)
     halves: set[str] = field(default_factory=set)
@@ -59,7 +65,7 @@ class Lexicon:
             heads.add(raw[:2])
             if len(raw) >= FUZZY_LENGTH and not term.endswith("*"):
                 tails.add(raw[-2:])
-            if len(term) >= FUZZY_LENGTH and not term.endswith("*"):
+            if len(term) >= FUZZY_LENGTH and not term.endswith("*") and (self.common is None or term in self.common):
                 # One edit leaves the first or the second half of a term as it is.
                 half = len(term) // 2
                 self.halves |= {term[:half] + "-", "-" + term[half:]}
@@ -183,7 +189,7 @@ def _fit_weights(hits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _learn_terms(sample: DataFrame) -> dict[str, float]:
+def _learn_terms(sample: DataFrame) -> Lexicon:
     """Words and beginnings of words that are far more frequent in toxic texts, in either half of the sample.
 
     The weight of a term is the logarithm of how many times as often it occurs there.
@@ -195,7 +201,7 @@ def _learn_terms(sample: DataFrame) -> dict[str, float]:
         .where("length(word) >= 3").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2))), "lexicon-words")
     sizes = {toxic: (texts, n) for toxic, texts, n in words.groupBy("toxic").agg(F.count_distinct("doc_id"), F.sum("n")).collect()}
     if len(sizes) < 2:
-        return {}
+        return Lexicon({})
     (good_texts, good_words), (bad_texts, bad_words) = sizes[0], sizes[1]
     forms = [F.col("word"), *[F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in (4, 5, 6)]]
     terms = (words.select("toxic", "half", "doc_id", "n", F.explode(F.array(*forms)).alias("term")).where("term is not null")
@@ -211,8 +217,9 @@ def _learn_terms(sample: DataFrame) -> dict[str, float]:
             .orderBy(F.col("bad").desc(), "term").limit(MOST_TERMS))
     found = {term: (min(6.0, weight), texts) for term, weight, texts in kept.select("term", F.log(odds), "bad").collect()}
     # A word that is one of many with the same telling beginning adds nothing to it.
-    return {term: weight for term, (weight, texts) in found.items()
-            if term.endswith("*") or all(found.get(term[:n] + "*", (0, 0))[1] < 1.5 * texts for n in (4, 5, 6))}
+    terms = {term: weight for term, (weight, texts) in found.items()
+             if term.endswith("*") or all(found.get(term[:n] + "*", (0, 0))[1] < 1.5 * texts for n in (4, 5, 6))}
+    return Lexicon(terms, frozenset(term for term in terms if found[term][1] >= COMMON * bad_texts))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -223,7 +230,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         "toxic", "doc_id", TEXTS_PER_LABEL)
     # The sample is bounded, so it may be broadcast.
     sample = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", F.coalesce("text", F.lit("")).alias("text"))
-    lexicon = Lexicon(_learn_terms(sample))
+    lexicon = _learn_terms(sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
