@@ -9,7 +9,7 @@ whether it is quoted or meant.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from dealerlens.session import cut_lineage
 # The model learns from about so many labelled documents of either kind.
 TEXTS_PER_LABEL = 2000
 MOST_TERMS = 5000
-LEAST_TEXTS = 4
+SAMPLE_PARTS = 32
+LEAST_PLACES = 4
 # A term must be this many times as frequent in toxic texts, and its excess there
 # this many standard deviations.
 LEAST_ODDS = 3.0
@@ -32,93 +33,113 @@ FUZZY_LENGTH = 5
 CONTEXT_WORDS = 8
 TOXIC = 0.3
 BATCH_BYTES = 8 << 20
-# Misspellings are sought of words in this share of the toxic texts.
+# So many bytes at an end of a word are compared before it is looked up.
+END_BYTES = 6
+# Misspellings are sought of words that occur in as many places as this share of the toxic texts.
 COMMON = 0.02
 
 _MARKS = np.zeros(256, dtype=bool)
 _MARKS[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
+# Keys of a trie that no letter can be.
+WHOLE, HEAD = "whole", "head"
 _QUOTES = '"“”„«»'
 
 
-@dataclass
+def _trie(terms: dict[str, float]) -> dict:
+    """Nested dictionaries by letter; a term's weight stands under ``WHOLE``, or ``HEAD`` for a beginning."""
+    root: dict = {}
+    for term, weight in terms.items():
+        node = root
+        for letter in term.rstrip("*"):
+            node = node.setdefault(letter, {})
+        node[HEAD if term.endswith("*") else WHOLE] = weight
+    return root
+
+
+def _step(word: str, states: frozenset[tuple[int, int]], letter: str) -> frozenset[tuple[int, int]]:
+    """The states of a word's Levenshtein automaton (one edit at most) after reading a letter."""
+    after = set()
+    for at, edits in states:
+        if at < len(word) and word[at] == letter:
+            after.add((at + 1, edits))
+        elif not edits:
+            after |= {(at, 1), (at + 1, 1)} if at < len(word) else {(at, 1)}
+        if not edits and at + 1 < len(word) and word[at + 1] == letter:
+            after.add((at + 2, 1))
+    return frozenset(after)
+
+
 class Lexicon:
     """A trie of words and beginnings of words (marked by a final ``*``), each with its weight.
 
     Misspellings are sought of the ``common`` words, or of all where it is None.
     """
 
-    terms: dict[str, float]
-    common: frozenset[str] | None = None
-    trie: dict = field(default_factory=dict)
-    seen: dict[str, tuple[int, float]] = field(default_factory=dict)
-    halves: set[str] = field(default_factory=set)
-    cuts: set[int] = field(default_factory=set)
-
-    def __post_init__(self) -> None:
-        heads, tails = set(), set()
-        for term, weight in self.terms.items():
-            node = self.trie
-            for letter in term.rstrip("*"):
-                node = node.setdefault(letter, {})
-            node["*" if term.endswith("*") else ""] = weight
-            raw = term.rstrip("*").encode()
-            heads.add(raw[:2])
-            if len(raw) >= FUZZY_LENGTH and not term.endswith("*"):
-                tails.add(raw[-2:])
-            if len(term) >= FUZZY_LENGTH and not term.endswith("*") and (self.common is None or term in self.common):
-                # One edit leaves the first or the second half of a term as it is.
-                half = len(term) // 2
-                self.halves |= {term[:half] + "-", "-" + term[half:]}
-                self.cuts |= {half, len(term) - half}
-        self.heads, self.tails = (self._pairs(x) for x in (heads, tails))
+    def __init__(self, terms: dict[str, float], common: frozenset[str] | None = None) -> None:
+        self.terms = terms
+        self.common = frozenset(t for t in (terms if common is None else common) if len(t) >= FUZZY_LENGTH and not t.endswith("*"))
+        self.trie = _trie(terms)
+        self.common_trie = _trie({term: terms[term] for term in self.common})
+        # The ends that a word must have to match a term: by the end's side and size, with the
+        # letters of the word (0: any number).
+        ends: dict[tuple[int, int], set[int]] = {}
+        for term in terms:
+            self._add_end(ends, 0, term.rstrip("*"), 0 if term.endswith("*") else len(term))
+        for term in self.common:
+            # One edit leaves the first or the second half of a term as it is.
+            half = len(term) // 2
+            for letters in range(len(term) - 1, len(term) + 2):
+                self._add_end(ends, 0, term[:half], letters)
+                self._add_end(ends, 1, term[half:], letters)
+        self._ends = {place: np.array(sorted(keys)) for place, keys in ends.items()}
 
     @staticmethod
-    def _pairs(ends: set[bytes]) -> np.ndarray:
-        table = np.zeros(1 << 16, dtype=bool)
-        table[[x[0] << 8 | x[1] for x in ends if len(x) == 2]] = True
-        return table
+    def _add_end(ends: dict[tuple[int, int], set[int]], side: int, part: str, letters: int) -> None:
+        raw = part.encode()[::-1 if side else 1][:END_BYTES]
+        ends.setdefault((side, len(raw)), set()).add(int.from_bytes(raw, "little") | min(letters, 255) << 8 * END_BYTES)
+
+    def _may_match(self, lowered: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which words have an end in common with a term; only those are worth a walk through the trie."""
+        before = np.concatenate([[0], np.cumsum((lowered & 0xC0) != 0x80)])
+        letters = np.minimum(before[ends] - before[starts], 255) << 8 * END_BYTES
+        found = np.zeros(len(starts), dtype=bool)
+        for side in (0, 1):
+            part = np.zeros(len(starts), dtype=np.int64)
+            for n in range(1, END_BYTES + 1):
+                at = ends - n if side else starts + n - 1
+                fits = ends - starts >= n
+                part |= np.where(fits, lowered[np.where(fits, at, 0)].astype(np.int64) << 8 * (n - 1), 0)
+                known = self._ends.get((side, n))
+                if known is not None:
+                    for key in (part, part | letters):
+                        found |= fits & (known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key)
+        return found
 
     def match(self, word: str) -> tuple[int, float]:
         """The edits between a word and a term (2: it is near none) and the weight of the term."""
-        if word not in self.seen:
-            if len(self.seen) > 200_000:
-                self.seen.clear()
-            self.seen[word] = self._walk(word)
-        return self.seen[word]
-
-    def _walk(self, word: str) -> tuple[int, float]:
         node, weight = self.trie, None
         for letter in word:
-            weight = node.get("*", weight)
+            weight = node.get(HEAD, weight)
             node = node.get(letter)
             if node is None:
                 break
         else:
-            weight = node.get("", weight)
+            weight = node.get(WHOLE, node.get(HEAD, weight))
         if weight is not None:
             return 0, weight
-        if len(word) < FUZZY_LENGTH - 1 or not any(word[:n] + "-" in self.halves or "-" + word[-n:] in self.halves for n in self.cuts):
-            return 2, 0.0
         # States of the automaton: letters read of the word, edits made.
-        stack = [(self.trie, 0, frozenset({(0, 0), (1, 1)}))]
+        near = []
+        stack = [(self.common_trie, frozenset({(0, 0), (1, 1)}))]
         while stack:
-            node, depth, states = stack.pop()
-            if depth >= FUZZY_LENGTH and "" in node and any(len(word) - at + edits <= 1 for at, edits in states):
-                return 1, node[""]
+            node, states = stack.pop()
+            if WHOLE in node and any(len(word) - at + edits <= 1 for at, edits in states):
+                near.append(node[WHOLE])
             for letter, below in node.items():
-                if len(letter) != 1 or letter == "*":
-                    continue
-                after = set()
-                for at, edits in states:
-                    if at < len(word) and word[at] == letter:
-                        after.add((at + 1, edits))
-                    elif not edits:
-                        after |= {(at, 1), (at + 1, 1)} if at < len(word) else {(at, 1)}
-                    if not edits and at + 1 < len(word) and word[at + 1] == letter:
-                        after.add((at + 2, 1))
-                if after:
-                    stack.append((below, depth + 1, frozenset(after)))
-        return 2, 0.0
+                if len(letter) == 1:
+                    after = _step(word, states, letter)
+                    if after:
+                        stack.append((below, after))
+        return (1, max(near)) if near else (2, 0.0)
 
     def hits(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each text, the weights of terms meant, misspelled and quoted, and the first per 100 words."""
@@ -132,13 +153,9 @@ class Lexicon:
         for _ in range(3):
             starts = starts + ((starts < ends - 1) & _MARKS[data[starts]])
             ends = ends - ((ends > starts + 1) & _MARKS[data[ends - 1]])
-        long = np.flatnonzero(ends - starts >= 3)
-        low = words.lowered.astype(np.int64)
-        head = low[starts[long]] << 8 | low[starts[long] + 1]
-        tail = low[ends[long] - 2] << 8 | low[ends[long] - 1]
         text = words.lowered.tobytes()
         edits, weights = np.full(len(sample), 2), np.zeros(len(sample))
-        for word in long[self.heads[head] | self.tails[tail]].tolist():
+        for word in np.flatnonzero(self._may_match(words.lowered, starts, ends)).tolist():
             edits[word], weights[word] = self.match(text[starts[word]:ends[word]].decode(errors="replace"))
         hits = np.flatnonzero(edits[same] < 2)
         owners = np.searchsorted(words.bounds, hits, side="right") - 1
@@ -170,9 +187,19 @@ def _probability(hits: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _fit_weights(hits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by damped Newton steps, drawn towards a quotation counting little."""
+    """Weights of the kinds of hits, none of which may speak for a text: a kind that would is left out."""
+    used = np.ones(hits.shape[1])
+    while True:
+        weights = _regress(hits * used, toxic, np.array([-4.0, *np.array([1.0, 1.0, 0.2, 1.0]) * used]))
+        if (weights[1:] >= 0).all():
+            return weights
+        used[np.argmin(weights[1:])] = 0
+
+
+def _regress(hits: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Logistic regression by damped Newton steps, drawn towards the weights ``prior``."""
     x = np.column_stack([np.ones(len(hits)), np.log1p(hits)])
-    prior, firm = np.array([-4.0, 1.0, 1.0, 0.2, 1.0]), np.array([0.01, 0.1, 0.1, 1.0, 0.1])
+    firm = np.array([0.01, 0.1, 0.1, 1.0, 0.1])
 
     def loss(weights: np.ndarray) -> float:
         z = x @ weights
@@ -189,36 +216,38 @@ def _fit_weights(hits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _learn_terms(sample: DataFrame) -> Lexicon:
-    """Words and beginnings of words that are far more frequent in toxic texts, in either half of the sample.
+def _learn_terms(sample: DataFrame, bad_texts: int) -> Lexicon:
+    """Words and beginnings of words that are far more frequent in toxic texts.
 
-    The weight of a term is the logarithm of how many times as often it occurs there.
+    A term counts once for each pair of words that it stands between, so a
+    passage that many texts share says no more than one that stands in a single
+    text.  The weight of a term is the logarithm of how many times as often it
+    occurs in toxic texts, less its standard error, so rare terms weigh little.
     """
     marks = F.lit("".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()))
-    words = cut_lineage(
-        sample.select("toxic", "doc_id", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
-        .groupBy("toxic", "doc_id", F.btrim("word", marks).alias("word")).agg(F.count(F.lit(1)).alias("n"))
-        .where("length(word) >= 3").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2))), "lexicon-words")
-    sizes = {toxic: (texts, n) for toxic, texts, n in words.groupBy("toxic").agg(F.count_distinct("doc_id"), F.sum("n")).collect()}
+    split = F.split(F.lower("text"), r"[\x20\x09-\x0D]+")
+    places = (
+        sample.select("toxic", split.alias("words")).select("toxic", "words", F.posexplode("words").alias("at", "word"))
+        .select("toxic", F.btrim("word", marks).alias("word"),
+                F.xxhash64(F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1)).alias("place"))
+        .where("length(word) >= 3").distinct())
+    places = cut_lineage(places, "lexicon-words")
+    sizes = dict(places.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return Lexicon({})
-    (good_texts, good_words), (bad_texts, bad_words) = sizes[0], sizes[1]
     forms = [F.col("word"), *[F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in (4, 5, 6)]]
-    terms = (words.select("toxic", "half", "doc_id", "n", F.explode(F.array(*forms)).alias("term")).where("term is not null")
-             .groupBy("toxic", "half", "doc_id", "term").agg(F.sum("n").alias("n")))
     bad = F.col("toxic") == 1
-    counted = terms.groupBy("term").agg(
-        F.count_if(bad).alias("bad"), F.count_if(~bad).alias("good"), F.count_if(bad & (F.col("half") == 0)).alias("one"),
-        F.coalesce(F.sum(F.when(bad, F.col("n"))), F.lit(0)).alias("bad_n"), F.coalesce(F.sum(F.when(~bad, F.col("n"))), F.lit(0)).alias("good_n"))
-    expected = (F.col("good") + 0.5) * (bad_texts / good_texts)
-    odds = (F.col("bad_n") + 0.5) / (F.col("good_n") + 0.5) * (good_words / bad_words)
-    kept = (counted.where(f"bad >= {LEAST_TEXTS} and one > 0 and one < bad")
-            .where((odds >= LEAST_ODDS) & (F.col("bad") / expected >= LEAST_ODDS) & ((F.col("bad") - expected) / F.sqrt(expected + 1) >= LEAST_EXCESS))
+    counted = (places.select("toxic", F.explode(F.array(*forms)).alias("term")).where("term is not null")
+               .groupBy("term").agg(F.count_if(bad).alias("bad"), F.count_if(~bad).alias("good")))
+    expected = (F.col("good") + 0.5) * (sizes[1] / sizes[0])
+    odds = F.col("bad") / expected
+    weight = F.log(odds) - F.sqrt(1 / F.col("bad") + 1 / (F.col("good") + 0.5))
+    kept = (counted.where(F.col("bad") >= LEAST_PLACES).where((odds >= LEAST_ODDS) & ((F.col("bad") - expected) / F.sqrt(expected + 1) >= LEAST_EXCESS))
             .orderBy(F.col("bad").desc(), "term").limit(MOST_TERMS))
-    found = {term: (min(6.0, weight), texts) for term, weight, texts in kept.select("term", F.log(odds), "bad").collect()}
+    found = {term: (min(6.0, weight), places) for term, weight, places in kept.select("term", weight, "bad").where(weight > 0).collect()}
     # A word that is one of many with the same telling beginning adds nothing to it.
-    terms = {term: weight for term, (weight, texts) in found.items()
-             if term.endswith("*") or all(found.get(term[:n] + "*", (0, 0))[1] < 1.5 * texts for n in (4, 5, 6))}
+    terms = {term: weight for term, (weight, n_places) in found.items()
+             if term.endswith("*") or all(found.get(term[:n] + "*", (0, 0))[1] < 1.5 * n_places for n in (4, 5, 6))}
     return Lexicon(terms, frozenset(term for term in terms if found[term][1] >= COMMON * bad_texts))
 
 
@@ -230,7 +259,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         "toxic", "doc_id", TEXTS_PER_LABEL)
     # The sample is bounded, so it may be broadcast.
     sample = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", F.coalesce("text", F.lit("")).alias("text"))
-    lexicon = _learn_terms(sample)
+    sample = cut_lineage(sample.repartition(SAMPLE_PARTS, "doc_id"), "labelled-texts")
+    lexicon = _learn_terms(sample, sample.where("toxic = 1").count())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
