@@ -182,7 +182,8 @@ def class_term_scores(docs: DataFrame) -> DataFrame:
     ``docs`` has (journey, satisfaction, topic_id, review).  Per slice each
     topic id, outliers included, is a class: ``score = tf(t, c) / n(c) *
     ln(1 + A / f(t))`` where ``f(t)`` counts the term over the slice and ``A``
-    is the integer part of the mean number of terms per class.
+    is the integer part of the mean number of terms per class.  ``n_c`` is
+    returned too.
 
     Term counts are computed once (documents without terms keep their class
     through a null term) and materialised, since every other quantity is
@@ -202,7 +203,7 @@ def class_term_scores(docs: DataFrame) -> DataFrame:
         tf.join(f_t, [*SLICE_KEYS, "term"])
         .join(F.broadcast(n_c), list(TOPIC_KEYS))
         .join(F.broadcast(avg_terms), list(SLICE_KEYS))
-        .select(*TOPIC_KEYS, "term",
+        .select(*TOPIC_KEYS, "term", "n_c",
                 (F.col("tf") / F.col("n_c") * F.log1p(F.col("A") / F.col("f_t"))).alias("score"))
     )
 

@@ -137,6 +137,17 @@ def test_reduce_topics_to_limit(spark):
     assert reduced.count() == len(rows)
 
 
+def test_two_small_similar_topics_join(spark):
+    # Topics 2 and 3 are small and alike; topics 0 and 1 share no word with them.
+    texts = ["price fair"] * 30 + ["staff kind"] * 20 + ["waiting long"] * 4 + ["waiting slow"] * 3
+    topics = [0] * 30 + [1] * 20 + [2] * 4 + [3] * 3
+    rows = [("sales", "positive", i, t, text) for i, (t, text) in enumerate(zip(topics, texts, strict=True))]
+    rows.append(("sales", "positive", 99, -1, "waiting"))
+    df = spark.createDataFrame(rows, "journey string, satisfaction string, review_id long, topic_id int, review string")
+    reduced = {r.review_id: r.topic_id for r in discovery.reduce_topics(df.drop("review"), df.drop("topic_id"), 3).collect()}
+    assert reduced == {**{i: min(t, 2) for i, t in enumerate(topics)}, 99: -1}
+
+
 def test_idea_log_rerun_adds_nothing_and_skips_generator(spark):
     calls = spark.sparkContext.accumulator(0)
 
