@@ -31,9 +31,11 @@ HEATMAP_COUNTS = T.StructType([
 ])
 
 
-def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int) -> DataFrame:
+def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     """A Parquet file stream over a folder of arriving files, or over one file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
@@ -44,7 +46,7 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def raw_review_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def raw_review_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw reviews arriving as Parquet files under ``path`` (declared schema)."""
     return _file_stream(spark, path, schemas.RAW_REVIEWS_WITH_TIMES, max_files_per_trigger)
 
@@ -135,7 +137,7 @@ def read_heatmap(spark: SparkSession, output_path: str) -> DataFrame:
         "journey", "satisfaction", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
-def idea_request_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def idea_request_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Idea requests arriving as Parquet files under ``path``."""
     return _file_stream(spark, path, schema, max_files_per_trigger)
 
