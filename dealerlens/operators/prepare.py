@@ -9,8 +9,8 @@ The merge is keyed on a SHA-256 digest of a null-preserving encoding of
 ``(store_name, stars, review)``.  Both sides are shuffled on this 32-byte key
 instead of the full review text on the prediction side, the de-duplication of
 the predictions is an aggregate (with map-side combine) whose output
-partitioning the join reuses, and adaptive execution splits skewed keys (one
-review text repeated by a busy store).
+partitioning the join reuses.  Adaptive execution does not split a skewed key
+in such a join: all reviews with one store, rating and text meet in one task.
 """
 
 from __future__ import annotations
