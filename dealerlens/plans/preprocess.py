@@ -33,6 +33,7 @@ class PreprocessResult:
     journey_totals: dict          # flagged rows per stage
     written: bool                 # False when a rule failed and nothing was written
     failed_rule: str | None       # the first failing rule, if any
+    set_aside: int = 0            # rows left out because they break a rule
 
 
 def preprocess(raw: DataFrame, saved: DataFrame | None, classifier=None) -> tuple[DataFrame, DataFrame]:
@@ -61,24 +62,29 @@ def _summaries(processed: DataFrame) -> dict:
 
 def run_preprocessing(spark: SparkSession, raw: DataFrame, saved: DataFrame | None,
                       output_path: str, classifier=None,
-                      raise_on_failure: bool = True) -> PreprocessResult:
+                      raise_on_failure: bool = True, set_aside_invalid: bool = False) -> PreprocessResult:
     """Run the whole preprocessing job and write ``output_path`` if validation passes.
 
     On a failing rule nothing is written and earlier contents stay.  By default
     :class:`~dealerlens.operators.quality.ValidationError` then names the rule
     (metrics and totals attached); with ``raise_on_failure=False`` the result
     reports the failure instead.
+
+    With ``set_aside_invalid=True`` the rows that break a rule are left out and
+    counted in ``set_aside``; counts, gate and table are then those of the others.
     """
     from dealerlens import config
 
     _, processed = preprocess(raw, saved, classifier)
     processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        summary = _summaries(processed)
+        offered = quality.valid_rows(processed) if set_aside_invalid else processed
+        summary = _summaries(offered)
+        set_aside = processed.count() - summary["final_row_count"] if set_aside_invalid else 0
         input_rows = raw.count()
         metrics = {
             "input_row_count": input_rows,
-            "empty_review_removed_count": input_rows - summary["final_row_count"],
+            "empty_review_removed_count": input_rows - summary["final_row_count"] - set_aside,
             "final_row_count": summary["final_row_count"],
             "positive_count": summary["positive_count"],
             "negative_count": summary["negative_count"],
@@ -97,12 +103,12 @@ def run_preprocessing(spark: SparkSession, raw: DataFrame, saved: DataFrame | No
             err.journey_totals = totals
             raise err
         if failing is None:
-            write_table(processed, output_path)
+            write_table(offered, output_path)
     finally:
         processed.unpersist()
     return PreprocessResult(
         read_processed_table(spark, output_path), rule_counts, metrics, totals,
-        written=failing is None, failed_rule=None if failing is None else failing[1])
+        written=failing is None, failed_rule=None if failing is None else failing[1], set_aside=set_aside)
 
 
 def read_processed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -201,10 +207,16 @@ def preprocess_reviews(spark: SparkSession, base_dir: str, output_path: str | No
 
 
 def write_processed_reviews(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
-    """Validate, then overwrite the processed table; returns the table as read back
-    (the earlier contents when a rule failed)."""
+    """Overwrite the processed table with the rows that break no rule, then offer it all rows.
+
+    The second run replaces the table only when every rule passes; otherwise the
+    first failing rule is logged and the table stays as it was.  Returns the
+    table as read back at the end.
+    """
     target = output_path or scratch_path(spark, "processed_reviews")
-    result = run_preprocessing(
-        spark, inputs.raw_reviews(spark, base_dir), inputs.saved_predictions(spark, base_dir),
-        target, raise_on_failure=False)
+    raw, saved = inputs.raw_reviews(spark, base_dir), inputs.saved_predictions(spark, base_dir)
+    run_preprocessing(spark, raw, saved, target, set_aside_invalid=True)
+    result = run_preprocessing(spark, raw, saved, target, raise_on_failure=False)
+    if not result.written:
+        log.warning("processed table left as it was: rule %s failed", result.failed_rule)
     return result.processed

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from dealerlens import config
 from dealerlens.operators import classify, discovery
 from dealerlens.plans import classifier, ideas, incremental, inputs, streams
-from dealerlens.plans.preprocess import preprocess
+from dealerlens.plans.discovery import preprocess_and_discover
+from dealerlens.plans.preprocess import preprocess, write_processed_reviews
 from dealerlens.sources.readers import read_raw_reviews
 from dealerlens.sources.tables import read_table
 
@@ -209,3 +210,26 @@ def test_default_embeddings_are_unit_or_zero_and_follow_text(spark):
         assert abs(np.linalg.norm(got[rid]) - 1) < 1e-9
     assert not got[4].any()
     assert np.array_equal(got[2], got[5])
+
+
+def test_reviews_that_break_a_rule_are_set_aside_before_the_write(spark):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/processed"
+    spark.range(3).write.parquet(target)
+    table = write_processed_reviews(spark, data_dir("sf0.001"), target)
+    probs = [F.col(config.prob_col(s)) for s in config.STAGES]
+    whole = inputs.processed_reviews(spark, data_dir("sf0.001")).where("stars is not null and not isnan(stars)")
+    for prob in probs:
+        whole = whole.where(prob.between(0, 1))
+    assert table.count() == whole.count() > 0
+    assert table.exceptAll(whole.select(table.columns)).count() == 0
+
+
+def test_topics_are_discovered_on_the_written_reviews(spark):
+    rows = preprocess_and_discover(spark, data_dir("sf0.01")).collect()
+    assert {(r.journey, r.satisfaction) for r in rows} == {(j, s) for j in config.STAGES for s in config.SATISFACTIONS}
+    assert len(rows) == 8 and any(r.topics for r in rows)
+    for r in rows:
+        assert r.skipped == (r.document_count < config.MIN_SLICE_DOCUMENTS) == (r.reason is not None)
+        assert len(r.topics) <= config.TOPICS_PER_SLICE and not (r.skipped and r.topics)
+        assert sum(t.document_count for t in r.topics) <= r.document_count
+        assert all(t.name.strip() and t.sample_reviews for t in r.topics)
