@@ -35,6 +35,8 @@ from dealerlens.functions.text import classifier_tokens
 
 PAD, UNK = "<PAD>", "<UNK>"
 MAX_VOCAB = 5_000_000
+# The gates of a recurrent unit, in the order of the stacked weights.
+GATES = ("input", "forget", "cell", "output")
 
 
 def tokenize_reviews(reviews: DataFrame, text_col: str = "review") -> DataFrame:
@@ -101,6 +103,31 @@ class BiLstmWeights:
         with np.load(path) as data:
             return cls(**{k: data[k] for k in cls.__dataclass_fields__})
 
+    @classmethod
+    def from_tables(cls, vectors: DataFrame, network: DataFrame) -> "BiLstmWeights":
+        """Weights from a table of token vectors and one of units.
+
+        ``vectors`` has ``token_id`` and ``weights``.  ``network`` has a row per
+        ``layer`` (forward, backward, stage), ``gate`` and ``unit``, whose
+        ``weights`` are those of the inputs, of the layer's previous outputs and
+        the bias.  Both are bounded by the model, not by the reviews.
+        """
+        tokens = vectors.select("token_id", "weights").toArrow()
+        ids = tokens.column(0).to_numpy()
+        rows = np.array(tokens.column(1).to_pylist(), dtype=float)
+        embedding = np.zeros((ids.max() + 1, rows.shape[1]))
+        embedding[ids] = rows
+        units: dict[tuple[str, str | None], list] = {}
+        for row in network.orderBy("unit").collect():
+            units.setdefault((row["layer"], None if row["layer"] == "stage" else row["gate"]), []).append(row["weights"])
+        size = embedding.shape[1]
+        parts = {}
+        for layer, d in (("forward", "f"), ("backward", "b")):
+            w = np.concatenate([np.array(units[layer, gate], dtype=float) for gate in GATES])
+            parts |= {f"w_ih_{d}": w[:, :size], f"w_hh_{d}": w[:, size:-1], f"b_ih_{d}": w[:, -1], f"b_hh_{d}": np.zeros(len(w))}
+        stage = np.array(units["stage", None], dtype=float)
+        return cls(embedding=embedding, **parts, out_w=stage[:, :-1], out_b=stage[:, -1])
+
     def save(self, path: str) -> None:
         np.savez(path, **self.__dict__)
 
@@ -157,8 +184,10 @@ class BiLstmScorer:
             w = shared.value
             for pdf in batches:
                 ids = np.stack(pdf["token_ids"].to_numpy()) if len(pdf) else np.zeros((0, 1), int)
-                probs = [bilstm_forward(w, ids[i:i + batch]) for i in range(0, len(ids), batch)]
-                p = np.concatenate(probs) if probs else np.zeros((0, len(config.STAGES)))
+                # Full batches only: the last bits of a matrix product depend on its shape.
+                full = np.pad(ids, ((0, -len(ids) % batch), (0, 0)))
+                probs = [bilstm_forward(w, full[i:i + batch]) for i in range(0, len(full), batch)]
+                p = np.concatenate(probs)[:len(ids)] if probs else np.zeros((0, len(config.STAGES)))
                 out = pd.DataFrame({"review_id": pdf["review_id"].to_numpy()})
                 for k, s in enumerate(config.STAGES):
                     out[config.prob_col(s)] = p[:, k].astype(float)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealerlens import config
 from dealerlens.operators import classify as ops
 from dealerlens.plans import inputs
 from dealerlens.session import scratch_path
@@ -22,6 +23,17 @@ def encode_reviews(spark: SparkSession, base_dir: str, max_len: int = MAX_LEN) -
                               max_len)
 
 
+def score_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every encoded review's stages with the network that the tables hold."""
+    weights = ops.BiLstmWeights.from_tables(
+        read_table(spark, base_dir, "token_vectors"), read_table(spark, base_dir, "stage_network"))
+    scorer = ops.BiLstmScorer(weights, read_table(spark, base_dir, "token_vocab"), MAX_LEN)
+    scored = scorer.probabilities(encode_reviews(spark, base_dir))
+    return scored.select("review_id", *[c for s in config.STAGES for c in (
+        F.col(config.prob_col(s)),
+        (F.col(config.prob_col(s)) > config.JOURNEY_THRESHOLD).cast("int").alias(config.pred_col(s)))])
+
+
 def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_fact_table(spark, base_dir, "journey_labels")
 

@@ -212,6 +212,41 @@ def test_default_embeddings_are_unit_or_zero_and_follow_text(spark):
     assert np.array_equal(got[2], got[5])
 
 
+def test_stage_scores_come_from_the_given_network(spark):
+    base = data_dir("sf0.001")
+    vectors = {r.token_id: np.array(r.weights) for r in read_table(spark, base, "token_vectors").collect()}
+    units = {(r.layer, r.gate if r.layer != "stage" else None, r.unit): np.array(r.weights)
+             for r in read_table(spark, base, "stage_network").collect()}
+
+    def sig(v):
+        return 1 / (1 + np.exp(-v))
+
+    def largest(layer, ids):
+        gate = {g: np.array([units[layer, g, u] for u in range(128)]) for g in ("input", "forget", "cell", "output")}
+        h = c = np.zeros(128)
+        most = np.full(128, -np.inf)
+        for i in ids:
+            z = np.concatenate([vectors[i], h, [1.0]])
+            c = sig(gate["forget"] @ z) * c + sig(gate["input"] @ z) * np.tanh(gate["cell"] @ z)
+            h = sig(gate["output"] @ z) * np.tanh(c)
+            most = np.maximum(most, h)
+        return most
+
+    scores = {r.review_id: r for r in classifier.score_journeys(spark, base).collect()}
+    encoded = classifier.encode_reviews(spark, base).collect()
+    assert len(scores) == len(encoded)
+    for row in encoded[:20]:
+        m = np.concatenate([largest("forward", row.token_ids), largest("backward", row.token_ids[::-1]), [1.0]])
+        for k, s in enumerate(config.STAGES):
+            p = sig(units["stage", None, k] @ m)
+            assert abs(scores[row.review_id][config.prob_col(s)] - p) < 1e-9
+            assert scores[row.review_id][config.pred_col(s)] == int(p > 0.5)
+    alike = {}
+    for row in encoded:
+        alike.setdefault(tuple(row.token_ids), set()).add(tuple(scores[row.review_id])[1:])
+    assert all(len(found) == 1 for found in alike.values())
+
+
 def test_reviews_that_break_a_rule_are_set_aside_before_the_write(spark):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/processed"
     spark.range(3).write.parquet(target)
