@@ -35,8 +35,6 @@ TOXIC = 0.3
 BATCH_BYTES = 8 << 20
 # So many bytes at an end of a word are compared before it is looked up.
 END_BYTES = 6
-# Misspellings are sought of words that occur in as many places as this share of the toxic texts.
-COMMON = 0.02
 
 _MARKS = np.zeros(256, dtype=bool)
 _MARKS[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
@@ -70,22 +68,20 @@ def _step(word: str, states: frozenset[tuple[int, int]], letter: str) -> frozens
 
 
 class Lexicon:
-    """A trie of words and beginnings of words (marked by a final ``*``), each with its weight.
+    """A trie of words and beginnings of words (marked by a final ``*``), each with its weight."""
 
-    Misspellings are sought of the ``common`` words, or of all where it is None.
-    """
-
-    def __init__(self, terms: dict[str, float], common: frozenset[str] | None = None) -> None:
+    def __init__(self, terms: dict[str, float]) -> None:
         self.terms = terms
-        self.common = frozenset(t for t in (terms if common is None else common) if len(t) >= FUZZY_LENGTH and not t.endswith("*"))
         self.trie = _trie(terms)
-        self.common_trie = _trie({term: terms[term] for term in self.common})
+        # Misspellings are sought of whole words.
+        words = {term: weight for term, weight in terms.items() if len(term) >= FUZZY_LENGTH and not term.endswith("*")}
+        self.word_trie = _trie(words)
         # The ends that a word must have to match a term: by the end's side and size, with the
         # letters of the word (0: any number).
         ends: dict[tuple[int, int], set[int]] = {}
         for term in terms:
             self._add_end(ends, 0, term.rstrip("*"), 0 if term.endswith("*") else len(term))
-        for term in self.common:
+        for term in words:
             # One edit leaves the first or the second half of a term as it is.
             half = len(term) // 2
             for letters in range(len(term) - 1, len(term) + 2):
@@ -129,7 +125,7 @@ class Lexicon:
             return 0, weight
         # States of the automaton: letters read of the word, edits made.
         near = []
-        stack = [(self.common_trie, frozenset({(0, 0), (1, 1)}))]
+        stack = [(self.word_trie, frozenset({(0, 0), (1, 1)}))]
         while stack:
             node, states = stack.pop()
             if WHOLE in node and any(len(word) - at + edits <= 1 for at, edits in states):
@@ -216,7 +212,7 @@ def _regress(hits: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarr
     return weights
 
 
-def _learn_terms(sample: DataFrame, bad_texts: int) -> Lexicon:
+def _learn_terms(sample: DataFrame) -> Lexicon:
     """Words and beginnings of words that are far more frequent in toxic texts.
 
     A term counts once for each pair of words that it stands between, so a
@@ -248,7 +244,7 @@ def _learn_terms(sample: DataFrame, bad_texts: int) -> Lexicon:
     # A word that is one of many with the same telling beginning adds nothing to it.
     terms = {term: weight for term, (weight, n_places) in found.items()
              if term.endswith("*") or all(found.get(term[:n] + "*", (0, 0))[1] < 1.5 * n_places for n in (4, 5, 6))}
-    return Lexicon(terms, frozenset(term for term in terms if found[term][1] >= COMMON * bad_texts))
+    return Lexicon(terms)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -260,7 +256,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     # The sample is bounded, so it may be broadcast.
     sample = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", F.coalesce("text", F.lit("")).alias("text"))
     sample = cut_lineage(sample.repartition(SAMPLE_PARTS, "doc_id"), "labelled-texts")
-    lexicon = _learn_terms(sample, sample.where("toxic = 1").count())
+    lexicon = _learn_terms(sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
