@@ -182,8 +182,8 @@ def class_term_scores(docs: DataFrame) -> DataFrame:
     ``docs`` has (journey, satisfaction, topic_id, review).  Per slice each
     topic id, outliers included, is a class: ``score = tf(t, c) / n(c) *
     ln(1 + A / f(t))`` where ``f(t)`` counts the term over the slice and ``A``
-    is the integer part of the mean number of terms per class.  ``n_c`` is
-    returned too.
+    is the integer part of the mean number of terms per class.  ``n_c``, ``tf``,
+    ``f_t`` and the slice's ``total`` terms and ``classes`` are returned too.
 
     Term counts are computed once (documents without terms keep their class
     through a null term) and materialised, since every other quantity is
@@ -197,13 +197,14 @@ def class_term_scores(docs: DataFrame) -> DataFrame:
     tf = counted.where(F.col("term").isNotNull())
     n_c = counted.groupBy(*TOPIC_KEYS).agg(
         F.sum(F.when(F.col("term").isNotNull(), F.col("tf")).otherwise(0)).alias("n_c"))
-    avg_terms = n_c.groupBy(*SLICE_KEYS).agg(F.floor(F.avg("n_c")).alias("A"))
+    avg_terms = n_c.groupBy(*SLICE_KEYS).agg(
+        F.floor(F.avg("n_c")).alias("A"), F.sum("n_c").alias("total"), F.count(F.lit(1)).alias("classes"))
     f_t = tf.groupBy(*SLICE_KEYS, "term").agg(F.sum("tf").alias("f_t"))
     return (
         tf.join(f_t, [*SLICE_KEYS, "term"])
         .join(F.broadcast(n_c), list(TOPIC_KEYS))
         .join(F.broadcast(avg_terms), list(SLICE_KEYS))
-        .select(*TOPIC_KEYS, "term", "n_c",
+        .select(*TOPIC_KEYS, "term", "n_c", "tf", "f_t", "total", "classes",
                 (F.col("tf") / F.col("n_c") * F.log1p(F.col("A") / F.col("f_t"))).alias("score"))
     )
 

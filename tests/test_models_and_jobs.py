@@ -138,6 +138,38 @@ def test_reduce_topics_to_limit(spark):
     assert reduced.count() == len(rows)
 
 
+def test_topics_are_weighted_anew_after_each_merge(spark):
+    rng = np.random.default_rng(5)
+    vocabulary = np.array([f"{a}{b}{c}o" for a in "bdfgk" for b in "aeiu" for c in "lmr"])
+    rows = []
+    for s in range(40):
+        liked = rng.dirichlet(np.full(len(vocabulary), 0.3), 12)
+        rows += [(f"s{s}", "positive", 1000 * s + i, int(t), str(rng.choice(vocabulary, p=liked[t])))
+                 for i, t in enumerate(rng.choice(12, 300, p=rng.dirichlet(np.full(12, 2.0))))]
+
+    def merged(docs, most):
+        into = {t: t for _, t, _ in docs}
+        while len(set(into.values())) > most:
+            now = sorted(set(into.values()))
+            tf = {t: np.zeros(len(vocabulary)) for t in now}
+            for _, t, word in docs:
+                tf[into[t]] += vocabulary == word
+            f_t = np.maximum(sum(tf.values()), 1)
+            scores = {t: n / n.sum() * np.log1p(len(docs) // len(now) / f_t) for t, n in tf.items()}
+            small = min(now, key=lambda t: (tf[t].sum(), t))
+            near = {t: scores[t] @ scores[small] / np.linalg.norm(scores[t]) / np.linalg.norm(scores[small]) for t in now if t != small}
+            target = min(t for t in near if near[t] >= max(near.values()) - 1e-9)
+            into = {t: target if x == small else x for t, x in into.items()}
+        return {i: into[t] for i, t, _ in docs}
+
+    df = spark.createDataFrame(rows, "journey string, satisfaction string, review_id long, topic_id int, review string")
+    found = {r.review_id: r.topic_id for r in discovery.merge_topics(df.drop("review"), df.drop("topic_id"), 3).collect()}
+    expected = {}
+    for s in range(40):
+        expected |= merged([r[2:] for r in rows if r[0] == f"s{s}"], 3)
+    assert found == expected
+
+
 def test_two_small_similar_topics_join(spark):
     # Topics 2 and 3 are small and alike; topics 0 and 1 share no word with them.
     texts = ["price fair"] * 30 + ["staff kind"] * 20 + ["waiting long"] * 4 + ["waiting slow"] * 3
