@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealerlens.llm.benchmark_leaks import find_benchmark_leaks
+from dealerlens.llm.byte_pairs import encode_byte_pairs
 from dealerlens.llm.language import identify_languages
 from dealerlens.llm.main_text import extract_main_text
 from dealerlens.llm.near_duplicates import group_near_duplicates
 from dealerlens.llm.pieces import encode_pieces
+from dealerlens.llm.ranked_search import rank_documents
 from dealerlens.llm.sharding import shard_documents
 from dealerlens.llm.simhash import fingerprint_with_edits
 from dealerlens.llm.suffix_tree import score_with_suffix_tree
@@ -75,3 +78,17 @@ def suffix_tree_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract the main text of all pages."""
     return extract_main_text(read_table(spark, base_dir, "pages"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank all documents for every item of the benchmark."""
+    return rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_byte_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode all documents with a byte-level BPE for many languages, decode the ids, and hash both."""
+    encoded = encode_byte_pairs(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), decoded=True)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
