@@ -113,7 +113,7 @@ def test_density_clusters_recover_planted_groups(spark):
     sizes = spark.createDataFrame([("sales", "positive", rid, False, None, 20)],
                                   "journey string, satisfaction string, document_count long, skipped boolean, "
                                   "reason string, min_cluster_size int")
-    got = {r["review_id"]: r["topic_id"] for r in discovery.cluster_topics(points, sizes).collect()}
+    got = {r["review_id"]: r["topic_id"] for r in discovery.cluster_topics(points, discovery.topic_tree(points), sizes).collect()}
     clustered = [rid for rid, t in got.items() if t >= 0]
     assert len(clustered) >= 0.8 * len(got)
     for t in set(got[r] for r in clustered):
