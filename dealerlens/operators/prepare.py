@@ -10,7 +10,8 @@ The merge is keyed on a SHA-256 digest of a null-preserving encoding of
 instead of the full review text on the prediction side, the de-duplication of
 the predictions is an aggregate (with map-side combine) whose output
 partitioning the join reuses.  Adaptive execution does not split a skewed key
-in such a join: all reviews with one store, rating and text meet in one task.
+in such a join.  A sketch therefore finds the reviews that are repeated most;
+their few predictions are broadcast, and the copies stay spread over the cluster.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from dealerlens import config
 from dealerlens.functions.text import clean_kept_review, clean_review, has_clean_text
 
 KEY = "_match_key"
+# The most repeated reviews, whose predictions are broadcast; the share of the rows
+# that is looked at to find them, and what the sketch keeps.
+FREQUENT = 500
+_LOOKED_AT, _SKETCH_ITEMS = 0.05, 4096
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
@@ -119,9 +124,28 @@ def _scores_by_key(saved: DataFrame) -> DataFrame:
     return _dedupe_keyed(saved).select(KEY, *[F.col(f"_row.{c}").alias(c) for c in journey])
 
 
+def _frequent_keys(keyed: DataFrame) -> DataFrame:
+    """Hashes of the keys that occur most often, at most ``FREQUENT`` rows.
+
+    A sample is enough, since a key that is missed only makes for a larger task.
+    """
+    top = keyed.sample(_LOOKED_AT, seed=1).agg(F.expr(f"approx_top_k(xxhash64({KEY}), {FREQUENT}, {_SKETCH_ITEMS})").alias("top"))
+    return top.select(F.explode("top").alias("found")).where("found.count > 1").select(F.col("found.item").alias("_frequent"))
+
+
 def _match(labelled: DataFrame, saved: DataFrame) -> DataFrame:
     """Labelled rows left-joined to their first saved prediction (gaps still null)."""
-    return _keyed(labelled).join(_scores_by_key(saved), on=KEY, how="left").drop(KEY)
+    keyed, scores = _keyed(labelled), _scores_by_key(saved)
+    if labelled.isStreaming:
+        return keyed.join(scores, on=KEY, how="left").drop(KEY)
+    frequent, is_frequent = F.broadcast(_frequent_keys(keyed)), F.xxhash64(KEY) == F.col("_frequent")
+    known = (_keyed(saved).join(frequent, is_frequent, "left_semi")
+             .groupBy(KEY).agg(F.min_by(F.struct(*config.JOURNEY_COLUMNS), "ord").alias("_known")))
+    # A frequent review is done with, so it gets a key of its own, which no prediction has.
+    own = F.when(F.col("_frequent").isNotNull(), F.col("review_id").cast("string").cast("binary")).otherwise(F.col(KEY))
+    matched = (keyed.join(frequent, is_frequent, "left").join(F.broadcast(known), KEY, "left")
+               .withColumn(KEY, own).join(scores, KEY, "left"))
+    return matched.select(*labelled.columns, *[F.coalesce(f"_known.{c}", c).alias(c) for c in config.JOURNEY_COLUMNS])
 
 
 def merge_saved_predictions(labelled: DataFrame, saved: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Preprocessing jobs: raw reviews + saved predictions -> validated processed reviews.
 
-``run_preprocessing`` is the whole job.  It persists the processed rows once,
-computes every validation rule, the run metrics and the stage totals in one
-aggregate over them, and writes the table only when all rules pass.  The other
-functions expose each step as a lazily evaluated report over a deployment
-folder.
+``run_preprocessing`` is the whole job.  It writes the processed rows once to the
+shared work folder, computes every validation rule, the run metrics and the stage
+totals in one aggregate over them, and publishes the table only when all rules
+pass.  The other functions expose each step as a lazily evaluated report over a
+deployment folder.
 """
 
 from __future__ import annotations
@@ -12,14 +12,19 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealerlens import config, schemas
 from dealerlens.operators import prepare, quality
 from dealerlens.plans import inputs
-from dealerlens.session import scratch_path
-from dealerlens.sources.tables import read_fact_table, read_table
+from dealerlens.session import cut_lineage, scratch_path
+from dealerlens.sources.published import read_published
+from dealerlens.sources.readers import read_raw_reviews as read_reviews
+from dealerlens.sources.readers import read_saved_predictions as read_predictions
+from dealerlens.sources.readers import read_source
+from dealerlens.sources.record_ids import with_record_ids
+from dealerlens.sources.tables import read_fact_table, require_columns, spread
 from dealerlens.sources.writers import write_processed_reviews as write_table
 
 log = logging.getLogger(__name__)
@@ -33,7 +38,8 @@ class PreprocessResult:
     journey_totals: dict          # flagged rows per stage
     written: bool                 # False when a rule failed and nothing was written
     failed_rule: str | None       # the first failing rule, if any
-    set_aside: int = 0            # rows left out because they break a rule
+    rows: DataFrame               # all rows that this run processed
+    set_aside: DataFrame          # rows left out, with the first rule that each breaks
 
 
 def preprocess(raw: DataFrame, saved: DataFrame | None, classifier=None) -> tuple[DataFrame, DataFrame]:
@@ -47,8 +53,6 @@ def preprocess(raw: DataFrame, saved: DataFrame | None, classifier=None) -> tupl
 def _summaries(processed: DataFrame) -> dict:
     """Validation counts, metrics and stage totals of PR in one aggregate."""
     rules = quality.validation_rules()
-    from dealerlens import config
-
     row = processed.agg(
         *[F.count_if(pred).alias(f"rule__{name}") for name, pred in rules],
         F.count(F.lit(1)).alias("final_row_count"),
@@ -71,55 +75,60 @@ def run_preprocessing(spark: SparkSession, raw: DataFrame, saved: DataFrame | No
     reports the failure instead.
 
     With ``set_aside_invalid=True`` the rows that break a rule are left out and
-    counted in ``set_aside``; counts, gate and table are then those of the others.
+    listed in ``set_aside``; counts, gate and table are then those of the others.
     """
-    from dealerlens import config
-
     _, processed = preprocess(raw, saved, classifier)
-    processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        offered = quality.valid_rows(processed) if set_aside_invalid else processed
-        summary = _summaries(offered)
-        set_aside = processed.count() - summary["final_row_count"] if set_aside_invalid else 0
-        input_rows = raw.count()
-        metrics = {
-            "input_row_count": input_rows,
-            "empty_review_removed_count": input_rows - summary["final_row_count"] - set_aside,
-            "final_row_count": summary["final_row_count"],
-            "positive_count": summary["positive_count"],
-            "negative_count": summary["negative_count"],
-            "unique_store_count": summary["unique_store_count"],
-        }
-        totals = {s: summary[f"total__{s}"] for s in config.STAGES}
-        rules = quality.validation_rules()
-        rule_rows = [(i + 1, name, summary[f"rule__{name}"], summary[f"rule__{name}"] == 0)
-                     for i, (name, _) in enumerate(rules)]
-        rule_counts = spark.createDataFrame(
-            rule_rows, "rule_ord int, rule string, violations bigint, passed boolean")
-        failing = next((r for r in rule_rows if not r[3]), None)
-        if failing is not None and raise_on_failure:
-            err = quality.ValidationError(failing[1], failing[2])
-            err.metrics = metrics
-            err.journey_totals = totals
-            raise err
-        if failing is None:
-            write_table(offered, output_path)
-    finally:
-        processed.unpersist()
+    staged = cut_lineage(processed.withColumn("rule", quality.broken_rule()), "processed")
+    offered = (staged.where("rule is null") if set_aside_invalid else staged).drop("rule")
+    set_aside = staged.where("rule is not null" if set_aside_invalid else F.lit(False))
+    summary = _summaries(offered)
+    input_rows = raw.count()
+    metrics = {
+        "input_row_count": input_rows,
+        "empty_review_removed_count": input_rows - staged.count(),
+        **{c: summary[c] for c in ("final_row_count", "positive_count", "negative_count", "unique_store_count")},
+    }
+    totals = {s: summary[f"total__{s}"] for s in config.STAGES}
+    rule_rows = [(i + 1, name, summary[f"rule__{name}"], summary[f"rule__{name}"] == 0)
+                 for i, (name, _) in enumerate(quality.validation_rules())]
+    rule_counts = spark.createDataFrame(rule_rows, "rule_ord int, rule string, violations bigint, passed boolean")
+    failing = next((r for r in rule_rows if not r[3]), None)
+    if failing is not None and raise_on_failure:
+        err = quality.ValidationError(failing[1], failing[2])
+        err.metrics = metrics
+        err.journey_totals = totals
+        raise err
+    if failing is None:
+        write_table(offered, output_path)
     return PreprocessResult(
-        read_processed_table(spark, output_path), rule_counts, metrics, totals,
-        written=failing is None, failed_rule=None if failing is None else failing[1], set_aside=set_aside)
+        read_processed_table(spark, output_path), rule_counts, metrics, totals, written=failing is None,
+        failed_rule=None if failing is None else failing[1], rows=staged.drop("rule"), set_aside=set_aside)
+
+
+def preprocess_csv_export(spark: SparkSession, reviews_path: str, predictions_path: str, output_path: str,
+                          predictions_format: str = "parquet") -> PreprocessResult:
+    """Turn a CSV export without review ids into the processed table at ``output_path``.
+
+    The export has a header and the columns ``store_name``, ``stars`` and
+    ``review`` in any order; the job fails naming those it lacks.  Every record
+    gets a ``review_id`` that it keeps whenever the job reruns on the export.
+    Rows that break a validation rule are set aside; the others replace the table.
+    """
+    export = read_source(spark, reviews_path, "csv")
+    require_columns(export, schemas.RAW_REVIEW_COLUMNS, f"the export at {reviews_path}")
+    # CSV parsing gives one task per file.
+    raw = cut_lineage(read_reviews(with_record_ids(export.select(*schemas.RAW_REVIEW_COLUMNS))), "csv-reviews")
+    saved = read_predictions(spread(read_source(spark, predictions_path, predictions_format)))
+    result = run_preprocessing(spark, spread(raw), saved, output_path, set_aside_invalid=True)
+    log.info("run metrics %s, reviews by stage %s", result.metrics, result.journey_totals)
+    for row in result.set_aside.groupBy("rule").count().collect():
+        log.warning("%s reviews set aside: rule %s", row["count"], row["rule"])
+    return result
 
 
 def read_processed_table(spark: SparkSession, path: str) -> DataFrame:
     """The processed table at ``path``; an empty table when nothing was ever written."""
-    from dealerlens import schemas
-
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return spark.createDataFrame([], schemas.PROCESSED_REVIEWS)
-    return spark.read.parquet(path)
+    return read_published(spark, path, schemas.PROCESSED_REVIEWS)
 
 
 # ---------------------------------------------------------------------------
@@ -203,7 +212,7 @@ def preprocess_reviews(spark: SparkSession, base_dir: str, output_path: str | No
         target, raise_on_failure=False)
     if not result.written:
         log.warning("processed table not written: rule %s failed", result.failed_rule)
-    return inputs.processed_reviews(spark, base_dir)
+    return result.rows
 
 
 def write_processed_reviews(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:

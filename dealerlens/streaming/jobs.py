@@ -20,6 +20,7 @@ from dealerlens import config, schemas
 from dealerlens.operators import quality
 from dealerlens.operators.prepare import dedupe_predictions
 from dealerlens.plans.preprocess import preprocess
+from dealerlens.sources.published import read_published, replace_table
 from dealerlens.sources.readers import read_raw_reviews
 
 log = logging.getLogger(__name__)
@@ -121,7 +122,7 @@ def stream_heatmap(spark: SparkSession, reviews_path: str, saved: DataFrame, out
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        replace_table(batch, output_path)
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(publish),
                 checkpoint, available_now, timeout_s)
@@ -132,7 +133,7 @@ def read_heatmap(spark: SparkSession, output_path: str) -> DataFrame:
     grid = spark.createDataFrame(
         [(s, p, i, k) for i, s in enumerate(config.STAGES) for k, p in enumerate(config.SATISFACTIONS)],
         "journey string, satisfaction string, _j int, _s int")
-    counts = read_stream_output(spark, output_path, HEATMAP_COUNTS)
+    counts = read_published(spark, output_path, HEATMAP_COUNTS)
     return grid.join(counts, ["journey", "satisfaction"], "left").select(
         "journey", "satisfaction", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 

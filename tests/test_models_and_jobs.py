@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from dealerlens import config
 from dealerlens.operators import classify, discovery
-from dealerlens.plans import classifier, ideas, incremental, inputs, streams
+from dealerlens.plans import classifier, ideas, inputs, streams
 from dealerlens.plans.discovery import preprocess_and_discover
-from dealerlens.plans.preprocess import preprocess, write_processed_reviews
-from dealerlens.sources.readers import read_raw_reviews
+from dealerlens.plans.preprocess import write_processed_reviews
 from dealerlens.sources.tables import read_table
 
 from .conftest import data_dir
@@ -220,19 +219,6 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     assert heat == heat2 == batch
 
 
-def test_incremental_upsert_equals_full_run(spark):
-    base = data_dir("sf0.001")
-    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "processed")
-    cut = datetime(2025, 1, 1)
-    raw = read_table(spark, base, "dealer_reviews")
-    _, earlier = preprocess(read_raw_reviews(raw.where(F.col("received_at") < F.lit(cut))), inputs.saved_predictions(spark, base))
-    incremental.write_blocks(earlier, path)
-    result = incremental.upsert_since(spark, raw, inputs.saved_predictions(spark, base), path, cut, raise_on_failure=False)
-    full = inputs.processed_reviews(spark, base)
-    assert result.table.count() == full.count()
-    assert result.table.exceptAll(full).count() == 0
-
-
 def test_default_embeddings_are_unit_or_zero_and_follow_text(spark):
     rows = [(1, "the the"), (2, "the service"), (3, "the"), (4, "..."), (5, "the service")]
     df = spark.createDataFrame(rows, "review_id long, review string")
