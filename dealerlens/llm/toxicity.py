@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlens.llm.language import bounded_sample, is_held_out
@@ -35,6 +35,8 @@ TOXIC = 0.3
 BATCH_BYTES = 8 << 20
 # So many bytes at an end of a word are compared before it is looked up.
 END_BYTES = 6
+# Words that a worker remembers from earlier texts.
+CACHED_WORDS = 500_000
 
 _MARKS = np.zeros(256, dtype=bool)
 _MARKS[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
@@ -88,6 +90,7 @@ class Lexicon:
                 self._add_end(ends, 0, term[:half], letters)
                 self._add_end(ends, 1, term[half:], letters)
         self._ends = {place: np.array(sorted(keys)) for place, keys in ends.items()}
+        self._matched: dict[bytes, tuple[int, float]] = {}
 
     @staticmethod
     def _add_end(ends: dict[tuple[int, int], set[int]], side: int, part: str, letters: int) -> None:
@@ -143,6 +146,8 @@ class Lexicon:
         out = np.zeros((len(bounds) - 1, 4))
         if not len(words.hashes):
             return out
+        if len(self._matched) > CACHED_WORDS:
+            self._matched.clear()
         # Each distinct word is looked up once; only hits are looked at in their place.
         _, sample, same = np.unique(words.hashes, return_index=True, return_inverse=True)
         starts, ends = words.starts[sample], words.ends[sample]
@@ -152,7 +157,10 @@ class Lexicon:
         text = words.lowered.tobytes()
         edits, weights = np.full(len(sample), 2), np.zeros(len(sample))
         for word in np.flatnonzero(self._may_match(words.lowered, starts, ends)).tolist():
-            edits[word], weights[word] = self.match(text[starts[word]:ends[word]].decode(errors="replace"))
+            raw = text[starts[word]:ends[word]]
+            if raw not in self._matched:
+                self._matched[raw] = self.match(raw.decode(errors="replace"))
+            edits[word], weights[word] = self._matched[raw]
         hits = np.flatnonzero(edits[same] < 2)
         owners = np.searchsorted(words.bounds, hits, side="right") - 1
         for hit, owner in zip(hits.tolist(), owners.tolist(), strict=True):
@@ -280,10 +288,11 @@ def _score(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
 
 def toxicity_column(model: ToxicityModel, text: str = "text") -> Column:
     """The score of a fitted model for each row's text, to filter by."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *[model.score(data, bounds) for _, data, bounds in chunks(texts)]]))
+        return pa.array(np.concatenate([np.zeros(0), *[shared.value.score(data, bounds) for _, data, bounds in chunks(texts, BATCH_BYTES)]]))
 
     return score(text)
 
