@@ -26,8 +26,9 @@ from dealerlens.session import cut_lineage
 QUERIES_PER_PASS = 2000
 TOP = 50
 BUCKET = 4096
-# The longest vectors of all, from which every query gets its first threshold.
-FIRST_BUCKET = 4 * BUCKET
+# About so many of the longest vectors, or this share of all if that is more, give
+# every query its first threshold.
+FIRST_VECTORS, FIRST_SHARE = 4 * BUCKET, 1e-3
 # The heaviest coordinates of a query are added up until so much of its weight is left.
 LIGHT = 0.1
 # Bounds are sums of rounded numbers.
@@ -194,7 +195,9 @@ def _rank_for(texts: DataFrame, queries: list[str], top: int) -> DataFrame:
 
     # Whatever the longest vectors reach, the result reaches too.
     reach = np.zeros(len(queries))
-    for query, score in search(vectors.orderBy(*longest_first).limit(FIRST_BUCKET), reach).where(F.col("rank") == top).select("query", "score").collect():
+    share = min(1.0, max(FIRST_VECTORS / max(n_docs, 1), FIRST_SHARE))
+    long = vectors.agg(F.percentile_approx("length", 1 - share, 10_000)).first()[0] or 0.0
+    for query, score in search(vectors.where(F.col("length") >= long), reach).where(F.col("rank") == top).select("query", "score").collect():
         reach[query] = score
     return search(vectors, reach)
 
