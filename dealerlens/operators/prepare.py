@@ -133,10 +133,10 @@ def _frequent_keys(keyed: DataFrame) -> DataFrame:
     return top.select(F.explode("top").alias("found")).where("found.count > 1").select(F.col("found.item").alias("_frequent"))
 
 
-def _match(labelled: DataFrame, saved: DataFrame) -> DataFrame:
+def _match(labelled: DataFrame, saved: DataFrame, split_frequent: bool = False) -> DataFrame:
     """Labelled rows left-joined to their first saved prediction (gaps still null)."""
     keyed, scores = _keyed(labelled), _scores_by_key(saved)
-    if labelled.isStreaming:
+    if labelled.isStreaming or not split_frequent:
         return keyed.join(scores, on=KEY, how="left").drop(KEY)
     frequent, is_frequent = F.broadcast(_frequent_keys(keyed)), F.xxhash64(KEY) == F.col("_frequent")
     known = (_keyed(saved).join(frequent, is_frequent, "left_semi")
@@ -148,12 +148,14 @@ def _match(labelled: DataFrame, saved: DataFrame) -> DataFrame:
     return matched.select(*labelled.columns, *[F.coalesce(f"_known.{c}", c).alias(c) for c in config.JOURNEY_COLUMNS])
 
 
-def merge_saved_predictions(labelled: DataFrame, saved: DataFrame) -> DataFrame:
+def merge_saved_predictions(labelled: DataFrame, saved: DataFrame, split_frequent: bool = False) -> DataFrame:
     """Attach saved probabilities and flags to labelled reviews; gaps become 0.
 
-    The row count is unchanged.  Flags are copied, not recomputed.
+    The row count is unchanged.  Flags are copied, not recomputed.  With
+    ``split_frequent``, copies of often repeated reviews stay spread over the
+    cluster; this reads the reviews once more.
     """
-    matched = _match(labelled, saved)
+    matched = _match(labelled, saved, split_frequent)
     fills = []
     for s in config.STAGES:
         p, d = config.prob_col(s), config.pred_col(s)
@@ -202,5 +204,5 @@ def classify_journeys(labelled: DataFrame, classifier: JourneyScorer | None = No
                      (p > F.lit(threshold)).cast("int").alias(config.pred_col(s))]
         return scored.select(*labelled.columns, *cols)
     if saved is not None:
-        return merge_saved_predictions(labelled, saved)
+        return merge_saved_predictions(labelled, saved, split_frequent=True)
     raise ValueError("no journey classification source: supply a classifier or saved predictions")

@@ -170,7 +170,8 @@ def dedupe_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_saved_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.processed_reviews(spark, base_dir)
+    return prepare.merge_saved_predictions(
+        inputs.labelled_reviews(spark, base_dir), inputs.saved_predictions(spark, base_dir), split_frequent=True)
 
 
 def classify_journeys(spark: SparkSession, base_dir: str) -> DataFrame:

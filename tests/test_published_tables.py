@@ -103,7 +103,7 @@ def test_often_repeated_reviews_stay_spread(spark):
     scores = [F.lit(0.25).alias(config.prob_col(s)) for s in config.STAGES] + [F.lit(1).alias(config.pred_col(s)) for s in config.STAGES]
     saved = reviews.dropDuplicates(["review"]).where("review = 'good' or review_id % 3 > 0").select(
         F.col("review_id").alias("ord"), "store_name", "stars", "review", *scores)
-    merged = prepare.merge_saved_predictions(reviews, saved)
+    merged = prepare.merge_saved_predictions(reviews, saved, split_frequent=True)
     known = {r.review for r in saved.select("review").collect()}
     rows = merged.select("review_id", "review", config.prob_col("sales"), config.pred_col("sales"), F.spark_partition_id().alias("task")).collect()
     assert sorted(r.review_id for r in rows) == list(range(n))
