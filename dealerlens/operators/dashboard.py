@@ -11,26 +11,23 @@ Design points for large inputs:
   ``(catalog_ord, journey, satisfaction, tokens)``; each review's matching
   topics are computed in the same pass as the scan, without shuffling review
   text.
-* Saved selections are evaluated against a *selection cube*: ``D`` aggregated
-  by store, satisfaction, stage flags and matched topics.  Its size depends on
-  the number of distinct combinations, not on the number of reviews, so the
-  fan-out to many selections happens after the data has been reduced.
+* A single selection becomes plain predicates; many selections at once are
+  evaluated in :mod:`dealerlens.operators.selections`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlens import config
 from dealerlens.functions.text import distinctive_tokens, hits_tokens, normalise_items, round3
-from dealerlens.session import cut_lineage
 
 MAX_CATALOG_TOPICS = 10_000
-MAX_SELECTIONS = 100_000
-
 
 
 def _empty(element: str) -> Column:
@@ -85,7 +82,7 @@ def flag_mask() -> Column:
 # Heatmaps
 # --------------------------------------------------------------------------
 
-def _cell(stage: str, sat: str) -> str:
+def cell_name(stage: str, sat: str) -> str:
     return f"{stage}__{sat}"
 
 
@@ -96,18 +93,18 @@ def _cell_counts(df: DataFrame, group_cols: Sequence[str], weight: Column | None
             hit = (F.col(config.pred_col(s)) == 1) & (F.col("satisfaction") == p)
             aggs.append(
                 (F.count_if(hit) if weight is None else F.sum(F.when(hit, weight).otherwise(0)))
-                .alias(_cell(s, p))
+                .alias(cell_name(s, p))
             )
     grouped = df.groupBy(*group_cols) if group_cols else df
     return grouped.agg(*aggs)
 
 
-def _unpivot_cells(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
+def unpivot_cells(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
     entries = []
     for i, s in enumerate(config.STAGES):
         for k, p in enumerate(config.SATISFACTIONS):
             entries.append(
-                f"'{s}', '{config.STAGE_LABELS[s]}', {i + 1}, '{p}', {k + 1}, `{_cell(s, p)}`"
+                f"'{s}', '{config.STAGE_LABELS[s]}', {i + 1}, '{p}', {k + 1}, `{cell_name(s, p)}`"
             )
     stack = (f"stack({len(entries)}, {', '.join(entries)}) as "
              "(journey, journey_label, journey_ord, satisfaction, satisfaction_ord, count)")
@@ -119,12 +116,12 @@ def _unpivot_cells(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def journey_heatmap(d: DataFrame) -> DataFrame:
     """Eight cells (stage x satisfaction): reviews flagged for the stage with that label."""
-    return _unpivot_cells(_cell_counts(d, []), [])
+    return unpivot_cells(_cell_counts(d, []), [])
 
 
 def store_heatmaps(d: DataFrame) -> DataFrame:
     """The eight-cell heatmap per store (zeros included)."""
-    return _unpivot_cells(_cell_counts(d, ["store_name"]), ["store_name"]).select(
+    return unpivot_cells(_cell_counts(d, ["store_name"]), ["store_name"]).select(
         "store_name", "journey", "satisfaction", "count"
     )
 
@@ -283,6 +280,16 @@ def topic_stats(d: DataFrame, catalog: DataFrame) -> DataFrame:
     return _topic_stats(d, catalog, [])
 
 
+def quadrant() -> Column:
+    """A topic's quadrant from its size and rating and the medians of its cell."""
+    high_size = F.col("size") >= F.col("size_median")
+    return (
+        F.when(F.col("avg_rating") < F.col("rating_median"),
+               F.when(high_size, F.lit("critical")).otherwise(F.lit("watch")))
+        .otherwise(F.when(high_size, F.lit("highVolume")).otherwise(F.lit("lowPriority")))
+    )
+
+
 def _quadrants(stats: DataFrame, extra_keys: Sequence[str]) -> DataFrame:
     usable = stats.where((F.col("size") > 0) & (F.col("avg_rating") > 0))
     cell = Window.partitionBy(*extra_keys, "journey", "satisfaction")
@@ -292,19 +299,13 @@ def _quadrants(stats: DataFrame, extra_keys: Sequence[str]) -> DataFrame:
         *extra_keys, "journey", "satisfaction", "catalog_ord", "size", "avg_rating",
         size_median.alias("size_median"), rating_median.alias("rating_median"),
     )
-    high_size = F.col("size") >= F.col("size_median")
-    quadrant = (
-        F.when(F.col("avg_rating") < F.col("rating_median"),
-               F.when(high_size, F.lit("critical")).otherwise(F.lit("watch")))
-        .otherwise(F.when(high_size, F.lit("highVolume")).otherwise(F.lit("lowPriority")))
-    )
     label_map = F.create_map(*[
         F.lit(x)
         for p, labels in config.QUADRANT_LABELS.items()
         for key, text in labels.items()
         for x in (f"{p}:{key}", text)
     ])
-    with_quadrant = labelled.withColumn("quadrant", quadrant)
+    with_quadrant = labelled.withColumn("quadrant", quadrant())
     return with_quadrant.withColumn(
         "quadrant_label",
         F.try_element_at(label_map, F.concat_ws(":", F.col("satisfaction"), F.col("quadrant"))),
@@ -377,250 +378,63 @@ def prepare_selections(selections: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def store_ok() -> Column:
-    return (F.size("sel_stores") == 0) | F.array_contains("sel_stores", F.col("store_name"))
-
-
-def satisfaction_ok() -> Column:
-    return (F.size("sel_sats") == 0) | F.array_contains("sel_sats", F.col("satisfaction"))
-
+def _is_any_topic(topics: list) -> Column:
+    """The review hits one of the topics: it is flagged for the topic's stage and holds one of
+    its tokens (a topic without tokens hits every review of its stage)."""
+    hit = F.lit(False)
+    for t in topics:
+        if t["journey"] in config.STAGES:
+            words = [F.contains(F.col("review_lc"), F.lit(w)) for w in t["distinctive"]]
+            hit |= (F.col(config.pred_col(t["journey"])) == 1) & (reduce(or_, words) if words else F.lit(True))
+    return hit
 
-def journey_ok() -> Column:
-    """Rows need ``flag_mask``: any known selected stage flagged (no stage list: all rows)."""
-    return (F.size("sel_journeys") == 0) | ((F.col("flag_mask").bitwiseAND(F.col("known_mask"))) != 0)
 
+def _filter_one(d: DataFrame, selections: DataFrame, catalog: DataFrame, selection_id: int,
+                dimensions: Sequence[str]) -> DataFrame:
+    """Reviews kept by the named dimensions of one saved selection.
 
-def topic_ok() -> Column:
-    return (F.size("sel_topics") == 0) | F.arrays_overlap("topic_ords", "hits")
-
-
-def selection_table(selections: DataFrame, catalog: DataFrame,
-                    max_rows: int = MAX_SELECTIONS) -> DataFrame:
-    """Prepared selections, broadcast when their number is within ``max_rows``.
-
-    Saved selections are dashboard state, not data; the count is checked
-    before hinting a broadcast and larger tables are left to the planner.
+    The selection is one row of dashboard state, so it is read first and becomes plain
+    predicates, which need no join.  An unknown selection keeps nothing.
     """
-    prepared = prepare_selections(selections, catalog)
-    n = selections.limit(max_rows + 1).count()
-    return F.broadcast(prepared) if n <= max_rows else prepared
-
-
-def _filter_one(d: DataFrame, selections: DataFrame, catalog: DataFrame, selection_id: int,
-                condition: Column, needs_hits: bool) -> DataFrame:
-    chosen = selection_table(selections.where(F.col("selection_id") == selection_id), catalog)
-    rows = (with_topic_hits(d, catalog) if needs_hits else d).withColumn("flag_mask", flag_mask())
-    return rows.join(chosen, condition, "left_semi").select("review_id")
+    chosen = selections.where(F.col("selection_id") == selection_id)
+    row = prepare_selections(chosen, catalog).first()
+    if row is None:
+        return d.where(F.lit(False)).select("review_id")
+    kept = F.lit(True)
+    if "store" in dimensions and row["sel_stores"]:
+        kept &= F.col("store_name").isin(row["sel_stores"])
+    if "satisfaction" in dimensions and row["sel_sats"]:
+        kept &= F.col("satisfaction").isin(row["sel_sats"])
+    if "journey" in dimensions and row["sel_journeys"]:
+        flagged = [F.col(config.pred_col(s)) == 1 for s in row["known_journeys"]]
+        kept &= reduce(or_, flagged, F.lit(False))
+    if "topic" in dimensions and row["sel_topics"]:
+        kept &= _is_any_topic(
+            prepare_catalog(catalog).where(F.col("catalog_ord").isin(row["topic_ords"])).collect())
+    return d.where(kept).select("review_id")
 
 
 def filter_by_store(d: DataFrame, selections: DataFrame, catalog: DataFrame,
                     selection_id: int) -> DataFrame:
-    return _filter_one(d, selections, catalog, selection_id, store_ok(), False)
+    return _filter_one(d, selections, catalog, selection_id, ["store"])
 
 
 def filter_by_satisfaction(d: DataFrame, selections: DataFrame, catalog: DataFrame,
                            selection_id: int) -> DataFrame:
-    return _filter_one(d, selections, catalog, selection_id, satisfaction_ok(), False)
+    return _filter_one(d, selections, catalog, selection_id, ["satisfaction"])
 
 
 def filter_by_journey(d: DataFrame, selections: DataFrame, catalog: DataFrame,
                       selection_id: int) -> DataFrame:
-    return _filter_one(d, selections, catalog, selection_id, journey_ok(), False)
+    return _filter_one(d, selections, catalog, selection_id, ["journey"])
 
 
 def filter_by_topic(d: DataFrame, selections: DataFrame, catalog: DataFrame,
                     selection_id: int) -> DataFrame:
-    return _filter_one(d, selections, catalog, selection_id, topic_ok(), True)
+    return _filter_one(d, selections, catalog, selection_id, ["topic"])
 
 
 def filter_reviews(d: DataFrame, selections: DataFrame, catalog: DataFrame,
                    selection_id: int) -> DataFrame:
     """All four filters of a selection combined with AND."""
-    cond = store_ok() & satisfaction_ok() & journey_ok() & topic_ok()
-    return _filter_one(d, selections, catalog, selection_id, cond, True)
-
-
-def selection_cube(d: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``D`` reduced to counts per store, satisfaction, stage flags and matched topics.
-
-    Every selection predicate depends only on these columns, so selections are
-    evaluated on the cube instead of on every review.
-    """
-    cube = (
-        with_topic_hits(d, catalog)
-        .withColumn("flag_mask", flag_mask())
-        .groupBy("store_name", "satisfaction", "flag_mask", "hits")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    # Every cube row is tested against every selection next; keep that work
-    # spread over the cluster even when the cube is small enough for adaptive
-    # execution to coalesce it into a few partitions.
-    return cube.repartition(cube.sparkSession.sparkContext.defaultParallelism)
-
-
-def _selection_pairs(cube: DataFrame, sel: DataFrame, condition: Column) -> DataFrame:
-    return cube.join(sel, condition, "inner").select(
-        "*",
-        store_ok().alias("ok_store"), satisfaction_ok().alias("ok_sat"),
-        journey_ok().alias("ok_journey"), topic_ok().alias("ok_topic"),
-    )
-
-
-def selection_heatmaps(d: DataFrame, catalog: DataFrame, selections: DataFrame) -> DataFrame:
-    """The eight-cell heatmap for every saved selection; unselected cells are zero."""
-    cube = selection_cube(d, catalog)
-    sel = selection_table(selections, catalog)
-    kept = cube.join(sel, store_ok() & satisfaction_ok() & journey_ok() & topic_ok(), "inner")
-    cells_on = []
-    for s in config.STAGES:
-        for p in config.SATISFACTIONS:
-            stage_on = (F.size("known_journeys") == 0) | F.array_contains("known_journeys", F.lit(s))
-            sat_on = (F.size("valid_sats") == 0) | F.array_contains("valid_sats", F.lit(p))
-            cells_on.append(
-                F.sum(F.when(stage_on & sat_on & (F.col("flag_mask").bitwiseAND(F.lit(stage_bit(s))) != 0)
-                             & (F.col("satisfaction") == p), F.col("n")).otherwise(0))
-                .alias(_cell(s, p))
-            )
-    counts = kept.groupBy("selection_id").agg(*cells_on)
-    all_ids = selections.select("selection_id")
-    filled = all_ids.join(counts, "selection_id", "left").select(
-        "selection_id",
-        *[F.coalesce(F.col(_cell(s, p)), F.lit(0)).alias(_cell(s, p))
-          for s in config.STAGES for p in config.SATISFACTIONS],
-    )
-    return _unpivot_cells(filled, ["selection_id"]).select(
-        "selection_id", "journey", "journey_label", "satisfaction", "count"
-    )
-
-
-def _at_least_three(*conds: Column) -> Column:
-    total = sum((F.when(c, 1).otherwise(0) for c in conds), F.lit(0))
-    return total >= 3
-
-
-def _facet_entries(d: DataFrame, catalog: DataFrame, sel: DataFrame, condition: Column,
-                   kinds: Sequence[str]) -> DataFrame:
-    """Distinct (selection_id, kind, value) facts from one pass over cube x selections.
-
-    Kinds: ``store`` (stores of rows kept by the other three filters),
-    ``satisfaction`` (likewise), ``journey`` (stages flagged in rows kept by
-    the store, satisfaction and topic filters) and ``hit`` (catalog_ords hit by
-    rows kept by the store, satisfaction and journey filters).
-    """
-    pairs = _selection_pairs(selection_cube(d, catalog), sel, condition)
-    ok_store, ok_sat, ok_j, ok_t = (F.col(c) for c in ("ok_store", "ok_sat", "ok_journey", "ok_topic"))
-
-    def entry(kind: str, value: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
-
-    def one(kind: str, cond: Column, value: Column) -> Column:
-        return F.when(cond, F.array(entry(kind, value))).otherwise(F.array().cast(_ENTRY_ARRAY))
-
-    parts = []
-    if "store" in kinds:
-        parts.append(one("store", ok_sat & ok_j & ok_t, F.col("store_name")))
-    if "satisfaction" in kinds:
-        parts.append(one("satisfaction",
-                         ok_store & ok_j & ok_t & F.col("satisfaction").isin(*config.SATISFACTIONS),
-                         F.col("satisfaction")))
-    if "journey" in kinds:
-        parts.append(F.when(ok_store & ok_sat & ok_t, F.array_compact(F.array(*[
-            F.when(F.col("flag_mask").bitwiseAND(F.lit(stage_bit(s))) != 0, entry("journey", F.lit(s)))
-            for s in config.STAGES
-        ]))).otherwise(F.array().cast(_ENTRY_ARRAY)))
-    if "hit" in kinds:
-        parts.append(F.when(ok_store & ok_sat & ok_j,
-                            F.transform("hits", lambda h: entry("hit", h))).otherwise(F.array().cast(_ENTRY_ARRAY)))
-    entries = (
-        pairs.select("selection_id", F.explode(F.concat(*parts)).alias("e"))
-        .select("selection_id", "e.kind", "e.value")
-        .distinct()
-    )
-    # Several facets read these facts; they are few (selections x facet
-    # values), so they are materialised once instead of recomputing the scan
-    # and the selection join per facet.
-    return cut_lineage(entries)
-
-
-_ENTRY_ARRAY = "array<struct<kind:string,value:string>>"
-
-
-def _stage_info(spark) -> DataFrame:
-    return spark.createDataFrame(
-        [(s, i + 1, config.STAGE_LABELS[s]) for i, s in enumerate(config.STAGES)],
-        "journey string, journey_ord int, label string")
-
-
-def linked_facets(d: DataFrame, catalog: DataFrame, selections: DataFrame) -> DataFrame:
-    """Per selection, the values still available in each dimension under the other filters."""
-    sel = selection_table(selections, catalog)
-    entries = _facet_entries(
-        d, catalog, sel, _at_least_three(store_ok(), satisfaction_ok(), journey_ok(), topic_ok()),
-        ("store", "satisfaction", "journey", "hit"))
-    per_sel = Window.partitionBy("selection_id")
-    stores = (
-        entries.where(F.col("kind") == "store")
-        .withColumn("ord", F.row_number().over(per_sel.orderBy("value")) - 1)
-        .select("selection_id", F.lit("store").alias("facet"), "ord", "value", F.col("value").alias("label"))
-    )
-    sat_ord = F.create_map(*[x for i, p in enumerate(config.SATISFACTIONS) for x in (F.lit(p), F.lit(i))])
-    sats = (
-        entries.where(F.col("kind") == "satisfaction")
-        .withColumn("ord", F.row_number().over(
-            per_sel.orderBy(F.try_element_at(sat_ord, F.col("value")))) - 1)
-        .select("selection_id", F.lit("satisfaction").alias("facet"), "ord", "value",
-                F.col("value").alias("label"))
-    )
-    stages = F.broadcast(_stage_info(d.sparkSession))
-    journeys = (
-        entries.where(F.col("kind") == "journey").withColumnRenamed("value", "journey")
-        .join(stages, "journey")
-        .withColumn("ord", F.row_number().over(per_sel.orderBy("journey_ord")) - 1)
-        .select("selection_id", F.lit("journey").alias("facet"), "ord",
-                F.col("journey").alias("value"), "label")
-    )
-    topics = _topic_facet(entries, catalog, sel).select(
-        "selection_id", F.lit("topic").alias("facet"), "ord", F.col("name").alias("value"),
-        F.col("name").alias("label"),
-    )
-    return (
-        stores.unionByName(sats).unionByName(journeys).unionByName(topics)
-        .select("selection_id", "facet", F.col("ord").cast("int"), "value", "label")
-    )
-
-
-def _topic_facet(entries: DataFrame, catalog: DataFrame, sel: DataFrame) -> DataFrame:
-    available = entries.where(F.col("kind") == "journey").select(
-        "selection_id", F.col("value").alias("journey"))
-    hit = entries.where(F.col("kind") == "hit").select(
-        "selection_id", F.col("value").cast("int").alias("catalog_ord"))
-    all_stages = F.array(*[F.lit(s) for s in config.STAGES])
-    scope = sel.select(
-        "selection_id", "valid_sats",
-        F.posexplode(F.when(F.size("known_journeys") > 0, F.col("known_journeys"))
-                     .otherwise(all_stages)).alias("scope_pos", "journey"),
-    )
-    cat = prepare_catalog(catalog).select(
-        "catalog_ord", "journey", F.col("satisfaction").alias("topic_sat"), "name")
-    listed = (
-        hit.join(F.broadcast(cat), "catalog_ord")
-        .join(scope, ["selection_id", "journey"])
-        .join(available, ["selection_id", "journey"], "left_semi")
-        .where(F.col("topic_sat").isNull() | (F.size("valid_sats") == 0)
-               | F.array_contains("valid_sats", F.col("topic_sat")))
-        .groupBy("selection_id", "name")
-        .agg(F.min(F.struct("scope_pos", "catalog_ord")).alias("_first"))
-    )
-    return listed.withColumn(
-        "ord",
-        (F.row_number().over(Window.partitionBy("selection_id").orderBy("_first")) - 1).cast("int"),
-    ).select("selection_id", "ord", "name")
-
-
-def topic_facet(d: DataFrame, catalog: DataFrame, selections: DataFrame) -> DataFrame:
-    """Per selection, distinct topic names with matching reviews under the store,
-    satisfaction and journey filters, in scope-stage then catalog order."""
-    sel = selection_table(selections, catalog)
-    entries = _facet_entries(
-        d, catalog, sel, store_ok() & satisfaction_ok() & (journey_ok() | topic_ok()), ("journey", "hit"))
-    return _topic_facet(entries, catalog, sel)
+    return _filter_one(d, selections, catalog, selection_id, ["store", "satisfaction", "journey", "topic"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealerlens.operators import dashboard as ops
+from dealerlens.operators import selections as saved
 from dealerlens.plans import inputs
 
 # Default selection ids for the single-selection filter reports: the first
@@ -105,12 +106,20 @@ def _per_selection(fn, spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def selection_heatmaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _per_selection(ops.selection_heatmaps, spark, base_dir)
+    return _per_selection(saved.selection_heatmaps, spark, base_dir)
 
 
 def linked_facets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _per_selection(ops.linked_facets, spark, base_dir)
+    return _per_selection(saved.linked_facets, spark, base_dir)
 
 
 def topic_facet(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _per_selection(ops.topic_facet, spark, base_dir)
+    return _per_selection(saved.topic_facet, spark, base_dir)
+
+
+def selection_topic_quadrants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _per_selection(saved.selection_topic_quadrants, spark, base_dir)
+
+
+def prune_selections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _per_selection(saved.prune_selections, spark, base_dir)

@@ -5,7 +5,8 @@ written over the raw tables, registered as views under their table names.
 Shared steps are prefixed as common table expressions: ``processed_reviews_cte``
 (reading, cleaning, labelling, merging saved predictions), ``topic_matches_cte``
 (catalog tokens and review-topic hits), ``selections_cte`` (normalised saved
-selections and their resolved topics) and ``topic_build_cte`` (slices, kept
+selections and their resolved topics), ``evidence_cte`` (reviews behind each idea
+request) and ``topic_build_cte`` (slices, kept
 topics, c-TF-IDF keywords, samples and fallback names).
 """
 
@@ -48,7 +49,8 @@ def _needed(text: str, ctes: dict[str, str]) -> set[str]:
 
 
 # Later common table expressions continue the WITH list of earlier ones.
-_CTE_ORDER = ["processed_reviews_cte", "topic_matches_cte", "selections_cte", "topic_build_cte"]
+_CTE_ORDER = ["processed_reviews_cte", "topic_matches_cte", "selections_cte", "evidence_cte",
+              "topic_build_cte"]
 
 
 ORACLE_SQL: dict[str, str] = _load()
