@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from dealerlens import config
 from dealerlens.functions.text import classifier_tokens
+from dealerlens.session import cut_lineage
 
 PAD, UNK = "<PAD>", "<UNK>"
 MAX_VOCAB = 5_000_000
@@ -136,64 +137,93 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-x))
 
 
-def _lstm(x: np.ndarray, w_ih, w_hh, b_ih, b_hh) -> np.ndarray:
-    """Run one LSTM direction over x [B, T, E]; returns hidden states [B, T, H]."""
-    b, t, _ = x.shape
-    h_dim = w_hh.shape[1]
-    gates_x = x @ w_ih.T + (b_ih + b_hh)
-    h = np.zeros((b, h_dim), dtype=x.dtype)
-    c = np.zeros((b, h_dim), dtype=x.dtype)
-    out = np.empty((b, t, h_dim), dtype=x.dtype)
-    for step in range(t):
-        g = gates_x[:, step] + h @ w_hh.T
-        i, f, gg, o = np.split(g, 4, axis=1)
-        c = _sigmoid(f) * c + _sigmoid(i) * np.tanh(gg)
-        h = _sigmoid(o) * np.tanh(c)
-        out[:, step] = h
-    return out
+def _layer(x: np.ndarray, w_ih, w_hh, b_ih, b_hh) -> tuple[np.ndarray, np.ndarray]:
+    """Gate inputs of each row of ``x``, and the weights of previous outputs.
+
+    A sigmoid is a shifted tanh of half its argument, so the sigmoid gates are
+    halved here and one tanh serves all four.
+    """
+    scale = np.repeat([0.5, 0.5, 1.0, 0.5], w_hh.shape[1])
+    return (x @ w_ih.T + b_ih + b_hh) * scale, np.ascontiguousarray((w_hh * scale[:, None]).T)
 
 
-def bilstm_forward(w: BiLstmWeights, ids: np.ndarray) -> np.ndarray:
-    """Stage probabilities [B, 4] for token ids [B, T] (padding is not masked)."""
-    x = w.embedding[ids]
-    fwd = _lstm(x, w.w_ih_f, w.w_hh_f, w.b_ih_f, w.b_hh_f)
-    bwd = _lstm(x[:, ::-1], w.w_ih_b, w.w_hh_b, w.b_ih_b, w.b_hh_b)[:, ::-1]
-    pooled = np.concatenate([fwd, bwd], axis=2).max(axis=1)
-    return _sigmoid(pooled @ w.out_w.T + w.out_b)
+def _step(inputs: np.ndarray, h: np.ndarray, c: np.ndarray, w_hh: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Output and cell state of a layer after one more position."""
+    i, f, g, o = np.split(np.tanh(inputs + h @ w_hh), 4, axis=1)
+    c = 0.5 * ((f + 1) * c + (i + 1) * g)
+    return 0.5 * (o + 1) * np.tanh(c), c
+
+
+def bilstm_forward(w: BiLstmWeights, ids: np.ndarray, pad_id: int = 0, batch: int = 256) -> np.ndarray:
+    """Stage probabilities [B, 4] for token ids [B, T] (padding is not masked).
+
+    Gate inputs are computed once per distinct id.  The backward layer starts with
+    the padding, whose states are the same for all rows, so they are computed once
+    and each row joins in at its last token.
+    """
+    known, x = np.unique(np.append(ids, pad_id), return_inverse=True)
+    pad, x = x[-1], x[:-1].reshape(ids.shape)
+    forward, w_f = _layer(w.embedding[known], w.w_ih_f, w.w_hh_f, w.b_ih_f, w.b_hh_f)
+    backward, w_b = _layer(w.embedding[known], w.w_ih_b, w.w_hh_b, w.b_ih_b, w.b_hh_b)
+    width, units = ids.shape[1], len(w_f)
+
+    h = c = np.zeros((1, units))
+    padding = [(h, c, np.full((1, units), -np.inf))]
+    for _ in range(width):
+        h, c = _step(backward[[pad]], h, c, w_b)
+        padding.append((h, c, np.maximum(padding[-1][2], h)))
+    pad_h, pad_c, pad_top = (np.concatenate(part) for part in zip(*padding, strict=True))
+
+    lengths = ((x != pad) * np.arange(1, width + 1)).max(axis=1, initial=0)
+    longest_first = np.argsort(-lengths, kind="stable")
+    out = np.empty((len(ids), len(w.out_b)))
+    for start in range(0, len(ids), batch):
+        rows = longest_first[start:start + batch]
+        tokens, length = x[rows], lengths[rows]
+        h = c = np.zeros((len(rows), units))
+        top_f = np.full((len(rows), units), -np.inf)
+        for t in range(width):
+            h, c = _step(forward[tokens[:, t]], h, c, w_f)
+            np.maximum(top_f, h, out=top_f)
+        h, c, top_b = (part[width - length] for part in (pad_h, pad_c, pad_top))
+        for t in range(length[0] - 1, -1, -1):
+            n = np.count_nonzero(length > t)
+            h[:n], c[:n] = _step(backward[tokens[:n, t]], h[:n], c[:n], w_b)
+            np.maximum(top_b[:n], h[:n], out=top_b[:n])
+        out[rows] = _sigmoid(np.concatenate([top_f, top_b], axis=1) @ w.out_w.T + w.out_b)
+    return out
 
 
 class BiLstmScorer:
     """Adds ``<j>_prob`` columns by running the stage network over encoded text."""
 
     def __init__(self, weights: BiLstmWeights, vocab: DataFrame, max_len: int = 64,
-                 batch_size: int = 64):
+                 batch_size: int = 256):
         self.weights = weights
         self.vocab = vocab
         self.max_len = max_len
         self.batch_size = batch_size
 
     def probabilities(self, encoded: DataFrame) -> DataFrame:
-        """(review_id, <j>_prob...) for rows with ``token_ids``."""
-        spark = encoded.sparkSession
-        shared = spark.sparkContext.broadcast(self.weights)
-        batch = self.batch_size
-        schema = T.StructType([T.StructField("review_id", T.LongType())] + [
-            T.StructField(config.prob_col(s), T.DoubleType()) for s in config.STAGES])
+        """(review_id, <j>_prob...) for rows with ``token_ids``.
+
+        Every distinct sequence is scored once, so equal texts score equally.
+        """
+        encoded = cut_lineage(encoded.select("review_id", "token_ids"), "encoded")
+        shared = encoded.sparkSession.sparkContext.broadcast(self.weights)
+        batch, (pad_id, _) = self.batch_size, special_ids(self.vocab)
+        names = [config.prob_col(s) for s in config.STAGES]
+        schema = T.StructType([T.StructField("token_ids", encoded.schema["token_ids"].dataType)]
+                              + [T.StructField(name, T.DoubleType()) for name in names])
 
         def score(batches):
-            w = shared.value
             for pdf in batches:
-                ids = np.stack(pdf["token_ids"].to_numpy()) if len(pdf) else np.zeros((0, 1), int)
-                # Full batches only: the last bits of a matrix product depend on its shape.
-                full = np.pad(ids, ((0, -len(ids) % batch), (0, 0)))
-                probs = [bilstm_forward(w, full[i:i + batch]) for i in range(0, len(full), batch)]
-                p = np.concatenate(probs)[:len(ids)] if probs else np.zeros((0, len(config.STAGES)))
-                out = pd.DataFrame({"review_id": pdf["review_id"].to_numpy()})
-                for k, s in enumerate(config.STAGES):
-                    out[config.prob_col(s)] = p[:, k].astype(float)
-                yield out
-
-        return encoded.select("review_id", "token_ids").mapInPandas(score, schema)
+                if len(pdf):
+                    scores = bilstm_forward(shared.value, np.stack(pdf["token_ids"].to_numpy()), pad_id, batch)
+                    yield pdf.assign(**dict(zip(names, scores.T, strict=True)))
+
+        scored = encoded.select("token_ids").distinct().mapInPandas(score, schema)
+        return encoded.join(scored, "token_ids").select("review_id", *names)
 
     def score(self, reviews: DataFrame) -> DataFrame:
         encoded = encode_reviews(tokenize_reviews(reviews), self.vocab, self.max_len)

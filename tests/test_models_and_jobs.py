@@ -6,6 +6,7 @@ import tempfile
 from datetime import datetime
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dealerlens import config
@@ -52,17 +53,23 @@ def _scalar_lstm(xs, w_ih, w_hh, b_ih, b_hh):
     return out
 
 
-def test_bilstm_matches_scalar_reference():
+# Without padding, all padding, and padding between tokens; the last row repeats the first.
+SEQUENCES = [[2, 5, 1, 0], [3, 0, 0, 0], [0, 0, 0, 0], [4, 0, 2, 0], [5, 4, 3, 2], [2, 5, 1, 0]]
+
+
+@pytest.mark.parametrize("row", range(len(SEQUENCES)))
+def test_bilstm_matches_scalar_reference(row):
     w = _small_weights(6)
-    ids = [2, 5, 1, 0]
+    ids = SEQUENCES[row]
     xs = [list(w.embedding[i]) for i in ids]
     fwd = _scalar_lstm(xs, w.w_ih_f, w.w_hh_f, w.b_ih_f, w.b_hh_f)
     bwd = _scalar_lstm(xs[::-1], w.w_ih_b, w.w_hh_b, w.b_ih_b, w.b_hh_b)[::-1]
     pooled = [max(fwd[t][k] for t in range(len(ids))) for k in range(2)] + \
              [max(bwd[t][k] for t in range(len(ids))) for k in range(2)]
     expected = [1 / (1 + math.exp(-(sum(w.out_w[s][k] * pooled[k] for k in range(4)) + w.out_b[s]))) for s in range(4)]
-    got = classify.bilstm_forward(w, np.array([ids]))[0]
-    assert np.allclose(got, expected, atol=1e-12)
+    for pad_id in (0, 5):
+        got = classify.bilstm_forward(w, np.array(SEQUENCES), pad_id, batch=4)[row]
+        assert np.allclose(got, expected, atol=1e-12)
 
 
 def test_scores_do_not_depend_on_batching(spark):
