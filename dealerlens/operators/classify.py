@@ -210,7 +210,8 @@ class BiLstmScorer:
         Every distinct sequence is scored once, so equal texts score equally.
         """
         encoded = cut_lineage(encoded.select("review_id", "token_ids"), "encoded")
-        shared = encoded.sparkSession.sparkContext.broadcast(self.weights)
+        context = encoded.sparkSession.sparkContext
+        shared = context.broadcast(self.weights)
         batch, (pad_id, _) = self.batch_size, special_ids(self.vocab)
         names = [config.prob_col(s) for s in config.STAGES]
         schema = T.StructType([T.StructField("token_ids", encoded.schema["token_ids"].dataType)]
@@ -222,7 +223,9 @@ class BiLstmScorer:
                     scores = bilstm_forward(shared.value, np.stack(pdf["token_ids"].to_numpy()), pad_id, batch)
                     yield pdf.assign(**dict(zip(names, scores.T, strict=True)))
 
-        scored = encoded.select("token_ids").distinct().mapInPandas(score, schema)
+        # Sequences are small but slow to score, so few megabytes must still reach every core.
+        tasks = max(context.defaultParallelism, int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        scored = encoded.select("token_ids").distinct().repartition(tasks).mapInPandas(score, schema)
         return encoded.join(scored, "token_ids").select("review_id", *names)
 
     def score(self, reviews: DataFrame) -> DataFrame:
