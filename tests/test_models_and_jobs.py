@@ -3,6 +3,7 @@
 import math
 import os
 import tempfile
+import time
 from datetime import datetime
 
 import numpy as np
@@ -237,6 +238,15 @@ def test_default_embeddings_are_unit_or_zero_and_follow_text(spark):
     assert np.array_equal(got[2], got[5])
 
 
+def test_embedding_work_follows_the_words_and_not_the_length_of_the_vectors(spark):
+    df = spark.createDataFrame([(i, f"word{i} and word{i + 1}") for i in range(8)], "review_id long, review string").coalesce(1)
+    start = time.monotonic()
+    vectors = np.array([r["embedding"] for r in discovery.embed_reviews(df, dim=1 << 14).collect()])
+    assert vectors.shape == (8, 1 << 14) and np.allclose((vectors**2).sum(axis=1), 1)
+    # Work that grows with the square of the length takes minutes here.
+    assert time.monotonic() - start < 40
+
+
 def test_stage_scores_come_from_the_given_network(spark):
     base = data_dir("sf0.001")
     vectors = {r.token_id: np.array(r.weights) for r in read_table(spark, base, "token_vectors").collect()}
