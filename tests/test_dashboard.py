@@ -121,3 +121,16 @@ def test_resolve_keeps_first_topic_per_stage_and_id(spark):
     got = sorted((r["journey"], r["topic_id"], r["catalog_ord"])
                  for r in dashboard.resolve_topic_names(sel, cat).collect())
     assert got == [("contract", 0, 2), ("sales", 0, 1)]
+
+
+def test_review_text_is_lowered_once_and_not_for_every_word_of_the_catalog(spark):
+    d = _d(spark, [(1, "A", 5.0, "Great PRICE", "positive", 1, 0, 0, 0), (2, "A", 5.0, "Slow", "positive", 1, 0, 0, 0)])
+    catalog = spark.createDataFrame(
+        [(1, "pre_visit", "positive", 0, "Price", ["price", "cost"], 3, []), (2, "sales", "positive", 0, "Slow", ["slow"], 3, [])], CATALOG)
+    selections = spark.createDataFrame(
+        [(1, [], [], [], ["Price"])],
+        "selection_id int, store_name array<string>, satisfaction array<string>, journey array<string>, topic array<string>")
+    for matched in (dashboard.match_topic_keywords(d, catalog), dashboard.filter_by_topic(d, selections, catalog, 1)):
+        assert [r["review_id"] for r in matched.collect()] == [1]
+        plan = matched._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert "contains(" in plan and "contains(lower(" not in plan
