@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from dealerlens.operators import catalog, ideas
+from dealerlens.operators import catalog, dashboard, ideas
 from dealerlens.sources import catalog_json
 
 ASSIGN = "journey string, satisfaction string, review_id long, topic_id int"
@@ -155,3 +155,21 @@ def test_idea_reply_parsing(spark):
     df = spark.createDataFrame([(r,) for r in replies], "reply string")
     got = [r[0] for r in df.select(ideas.parse_ideas(F.col("reply"))).collect()]
     assert got == [["Call back", "Fix it", ") Fix it", "/7 help"], ["---"], None, None]
+
+
+def test_longest_reviews_are_chosen_without_moving_their_text(spark):
+    processed = spark.createDataFrame(
+        [(i, "A" if i % 2 else "B", 5.0, f" price {'x' * (i // 2)}", "positive", 1, 0, 0, 0) for i in range(20)] + [(None, "A", 5.0, "price " + "y" * 30, "positive", 1, 0, 0, 0)],
+        "review_id long, store_name string, stars double, review string, satisfaction string, "
+        "pre_visit_pred int, sales_pred int, contract_pred int, after_sales_pred int")
+    topics = spark.createDataFrame(
+        [(1, "pre_visit", "positive", 0, "Price", ["price"], 3)],
+        "catalog_ord int, journey string, satisfaction string, topic_id int, name string, keywords array<string>, document_count long")
+    requests = spark.createDataFrame(
+        [(1, "pre_visit", "Price", "positive", []), (2, "pre_visit", "Price", "positive", ["B"])],
+        "request_id long, journey string, topic string, satisfaction string, store_name array<string>")
+    d = dashboard.read_processed_reviews(processed)
+    assert "review" not in ideas.evidence_rows(d, topics).columns
+    got = {(r["request_id"], r["rank"]): (r["review_id"], r["review"]) for r in ideas.longest_reviews(d, topics, requests, 2).collect()}
+    assert got == {(1, 1): (None, "price " + "y" * 30), (1, 2): (18, "price " + "x" * 9),
+                   (2, 1): (18, "price " + "x" * 9), (2, 2): (16, "price " + "x" * 8)}
