@@ -1,8 +1,8 @@
 """The main text of web pages, by a recurrent labeller of text blocks.
 
 A page is read as the sequence of its text blocks.  A bidirectional LSTM sees
-for each block the tags, classes and ids it lies in, its first and last words,
-and how much of it is links, and labels it with the whole page as context.
+for each block the tags, classes and ids it lies in, its first and last words, the
+shares that words have in the whole block, and how much of it is links, and labels it with the whole page as context.
 
 Pages carry no labels, so the network learns from those that mark their parts
 with elements such as ``article`` and ``nav``.  While it trains, these marks are
@@ -28,7 +28,7 @@ TRAINING_PAGES = 200
 TRAINING_STEPS = 500
 HIDDEN = 16
 PATH_SIZE, WORD_SIZE, SHAPE_SIZE = 128, 32, 6
-INPUTS = PATH_SIZE + WORD_SIZE + SHAPE_SIZE
+INPUTS = PATH_SIZE + 2 * WORD_SIZE + SHAPE_SIZE
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|$)"
                     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
@@ -120,15 +120,22 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     return out
 
 
+@lru_cache(maxsize=100_000)
+def _word_place(word: str) -> int:
+    return zlib.crc32(word.encode()) % WORD_SIZE
+
+
 def _inputs(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), INPUTS), dtype=np.float32)
     for row, block in zip(out, blocks, strict=True):
         row[:PATH_SIZE] = _path_vector(block.path)
         text = block.text
         for word in [*text[:60].split()[:4], *text[-30:].split()[-2:]]:
-            row[PATH_SIZE + zlib.crc32(word.lower().encode()) % WORD_SIZE] += 0.3
+            row[PATH_SIZE + _word_place(word.lower())] += 0.3
+        words = text.lower().split()
+        row[PATH_SIZE + WORD_SIZE:-SHAPE_SIZE] = np.bincount([_word_place(w) for w in words], minlength=WORD_SIZE) / len(words)
         size = len(text)
-        row[-6:] = (min(size, 1000) / 1000, np.log1p(size) / 8, min(1.0, block.linked / size), text[-1] in ".!?…", text.count(",") > 0, 1)
+        row[-SHAPE_SIZE:] = (min(size, 1000) / 1000, np.log1p(size) / 8, min(1.0, block.linked / size), text[-1] in ".!?…", text.count(",") > 0, 1)
     return out
 
 

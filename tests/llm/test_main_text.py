@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from dealerlens.llm.main_text import extract_main_text, read_blocks
+from dealerlens.llm.main_text import _inputs, extract_main_text, read_blocks
 
 
 def page(rng, n):
@@ -17,6 +17,12 @@ def test_blocks():
     assert [b.text for b in blocks] == ["a & bc d", "e", "f"]
 
 
+def test_labels_depend_on_the_whole_text_of_a_block():
+    start, end = "It rained all day over the old town and the river " * 3, " and then it went on and on until the evening came"
+    one, other = (_inputs(read_blocks(f"<p>{start}{middle}{end}</p>"))[0] for middle in ("subscribe", "mountains"))
+    assert (one != other).any()
+
+
 def test_articles_without_their_surroundings(spark):
     rng = np.random.default_rng(8)
     pages = [page(rng, int(rng.integers(1, 12))) for _ in range(60)]
