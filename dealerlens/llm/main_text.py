@@ -1,8 +1,9 @@
 """The main text of web pages, by a recurrent labeller of text blocks.
 
 A page is read as the sequence of its text blocks.  A bidirectional LSTM sees
-for each block the tags, classes and ids it lies in, its first and last words, the
-shares that words have in the whole block, and how much of it is links, and labels it with the whole page as context.
+for each block the tags, classes and ids it lies in, all of its words, once by their
+place in the block and once by their shares, and how much of it is links, and
+labels it with the whole page as context.
 
 Pages carry no labels, so the network learns from those that mark their parts
 with elements such as ``article`` and ``nav``.  While it trains, these marks are
@@ -130,12 +131,13 @@ def _inputs(blocks: list[Block]) -> np.ndarray:
     for row, block in zip(out, blocks, strict=True):
         row[:PATH_SIZE] = _path_vector(block.path)
         text = block.text
-        for word in [*text[:60].split()[:4], *text[-30:].split()[-2:]]:
-            row[PATH_SIZE + _word_place(word.lower())] += 0.3
-        words = text.lower().split()
-        row[PATH_SIZE + WORD_SIZE:-SHAPE_SIZE] = np.bincount([_word_place(w) for w in words], minlength=WORD_SIZE) / len(words)
+        places = [_word_place(w) for w in text.lower().split()]
+        # Words weigh more the nearer they are to either end of the block.
+        near = 1 / np.arange(1, len(places) + 1)
+        row[PATH_SIZE:PATH_SIZE + WORD_SIZE] = np.bincount(places, 0.4 * (near + near[::-1]), minlength=WORD_SIZE)
+        row[PATH_SIZE + WORD_SIZE:-SHAPE_SIZE] = np.bincount(places, minlength=WORD_SIZE) / len(places)
         size = len(text)
-        row[-SHAPE_SIZE:] = (min(size, 1000) / 1000, np.log1p(size) / 8, min(1.0, block.linked / size), text[-1] in ".!?…", text.count(",") > 0, 1)
+        row[-SHAPE_SIZE:] = (size / (size + 500), np.log1p(size) / 8, min(1.0, block.linked / size), text[-1] in ".!?…", text.count(",") > 0, 1)
     return out
 
 

@@ -23,6 +23,13 @@ def test_labels_depend_on_the_whole_text_of_a_block():
     assert (one != other).any()
 
 
+def test_labels_depend_on_the_place_of_every_word():
+    words = [f"word{n}" for n in range(60)]
+    swapped = [*words[:25], words[30], *words[26:30], words[25], *words[31:]]
+    one, other = (_inputs(read_blocks(f"<p>{' '.join(w)}</p>"))[0] for w in (words, swapped))
+    assert (one != other).any()
+
+
 def test_articles_without_their_surroundings(spark):
     rng = np.random.default_rng(8)
     pages = [page(rng, int(rng.integers(1, 12))) for _ in range(60)]
