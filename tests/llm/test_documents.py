@@ -4,11 +4,13 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from dealerlens.llm import suffix_tree
 from dealerlens.llm.benchmark_leaks import find_benchmark_leaks
 from dealerlens.llm.components import connected_components
 from dealerlens.llm.language import identify_languages
@@ -16,7 +18,7 @@ from dealerlens.llm.near_duplicates import group_near_duplicates
 from dealerlens.llm.pieces import encode_pieces, piece_table
 from dealerlens.llm.sharding import assign_shards, shard_documents
 from dealerlens.llm.simhash import fingerprint_with_edits, near_fingerprints
-from dealerlens.llm.suffix_tree import score_with_suffix_tree
+from dealerlens.llm.suffix_tree import SMOOTHING, WordContexts, score_with_suffix_tree
 from dealerlens.llm.token_files import Boundaries, PieceEncoder, read_token_files, write_token_files
 from dealerlens.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
 from dealerlens.llm.words import text_bytes
@@ -248,6 +250,43 @@ def test_suffix_tree_base_score_matches_brute_force(documents, texts):
         assert r.score < 0
 
 
+def test_suffix_tree_reads_earlier_words(spark):
+    sentence = "the old river bends south past every quiet village"
+    rows = [(i, sentence) for i in range(100, 140)]
+    held_out = [i for i in range(1000, 1200) if zlib.crc32(str(i).encode()) % 7 == 2]
+    texts = [sentence, " ".join(reversed(sentence.split())), "the old rivers", "the old xqzkjw", "xqzkjw"]
+    rows += [*zip(held_out, texts, strict=False), (held_out[4], texts[4]), (held_out[5], texts[4])]
+    found = score_with_suffix_tree(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    score = {r.doc_id: r.score for r in found}
+    known, turned, near, strange, *_ = (score[i] for i in held_out[:6])
+    assert known > turned + 5 and near > strange
+    # Rows that share an id score as one that has its own.
+    assert len(found) == len(rows) and len({r.score for r in found if r.doc_id in held_out[4:]}) == 1
+
+
+def test_probabilities_after_word_contexts_match_brute_force(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "LEAST_GAIN", -np.inf)
+    texts = [[0, 1, 2, 0, 1, 2, 1], [0, 1, 2, 2], [1, 2, 0, 1]]
+    numbers, bounds = np.array(sum(texts, [])), np.array([0, 7, 11, 15])
+    model = WordContexts(np.arange(3, dtype=np.uint64), np.append(np.bincount(numbers), 3.0))
+    for _ in range(2):
+        *_, (_, keys, _) = model.follow(numbers, bounds)
+        model = model.deepen(*np.unique(keys[keys >= 0], return_counts=True))
+    model = model.weigh()
+    alone = np.array([0.3, 0.4, 0.3])
+    runs = Counter(tuple(t[i:i + n]) for t in [[3, *t] for t in texts] for n in (1, 2, 3) for i in range(len(t) - n + 1))
+
+    def chance(before, word):
+        if not before:
+            return alone[word]
+        seen, followed = runs[before], sum(runs[(*before, w)] for w in range(3))
+        return (runs[(*before, word)] + (SMOOTHING + seen - followed) * chance(before[1:], word)) / (seen + SMOOTHING)
+
+    found = 10 ** model.score(numbers, bounds, alone[numbers])
+    wanted = [chance(tuple([3, *t][max(0, i - 1):i + 1]), w) for t in texts for i, w in enumerate(t)]
+    assert found == pytest.approx(wanted)
+
+
 @pytest.mark.parametrize("operator", [group_near_duplicates, fingerprint_with_edits, shard_documents, identify_languages, score_with_suffix_tree])
 def test_empty_tables(empty, operator):
     assert operator(empty).count() == 0
