@@ -36,6 +36,8 @@ _CHOICES = TOKENS // 16
 # Pairs that share fewer tokens fall short of the threshold by over four
 # standard deviations of the estimate.
 _LEAST_SHARED = 0.58
+# Runs on either side of a comparison that one task makes.
+_BLOCK = 1 << 18
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -63,7 +65,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _branch(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Follow all chosen paths from level ``first`` to ``last``.
 
-    Rows of an id's nodes, the id and its tokens come in, rows of node and id go out.
+    Rows of an id's nodes, the id, its tokens and its size come in, rows of node, id and size go out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +87,8 @@ def _branch(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                     places = [level * _CHOICES + c for c in chosen]
                     paths = np.concatenate([mix(paths ^ mix(tokens[rows, p] + (p.astype(np.uint64) << np.uint64(32)))) for p in places])
                     rows = np.tile(rows, len(places))
-                yield pa.RecordBatch.from_pydict({"node": pa.array(paths.view(np.int64)), "id": batch.column(1).take(pa.array(rows))})
+                yield pa.RecordBatch.from_pydict({"node": pa.array(paths.view(np.int64)), "id": batch.column(1).take(pa.array(rows)),
+                                                   "size": batch.column(3).take(pa.array(rows))})
 
     return run
 
@@ -118,6 +121,27 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def _compare_block(block: pa.Table) -> pa.Table:
+    """Links from the strays of a block to its members, one for each stray and other group."""
+    stray, ids, groups = (block.column(c).to_numpy() for c in ("stray", "id", "group"))
+    sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in block.column("runs")]
+    sizes = np.array([len(x) for x in sets])
+    members, found = np.flatnonzero(~stray), [np.zeros((2, 0), dtype=np.int64)]
+    if len(members):
+        runs, at = np.unique(np.concatenate([sets[m] for m in members]), return_inverse=True)
+        starts = np.cumsum(sizes[members]) - sizes[members]
+        for s in np.flatnonzero(stray):
+            held = np.zeros(len(runs), dtype=np.int64)
+            place = np.minimum(np.searchsorted(runs, sets[s]), len(runs) - 1)
+            held[place[runs[place] == sets[s]]] = 1
+            shared = np.add.reduceat(held[at], starts)
+            linked = members[(100 * shared >= PERCENT * (sizes[s] + sizes[members] - shared)) & (groups[members] != groups[s])]
+            other = linked[np.unique(groups[linked], return_index=True)[1]]
+            found.append(np.stack([np.full(len(other), ids[s]), ids[other]]))
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": a, "b": b})
+
+
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """Add ``name`` of ``values`` for both ids of each pair."""
     one = values.select(F.col("id").alias("a"), F.col(name).alias("one"))
@@ -137,15 +161,15 @@ def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     more, so most are linked with any one of them: only pairs with its first
     member are candidates, and the node is returned for a look at the rest.
     """
-    rows = sets.select(F.array(F.lit(0).cast("long")).alias("nodes"), "id", "tokens")
+    rows = sets.select(F.array(F.lit(0).cast("long")).alias("nodes"), "id", "tokens", "size")
     level, found, crowded = 0, None, None
     while True:
         step = _FIRST_STEP if not level else min(level + 4, _LEVELS)
-        nodes = cut_lineage(rows.mapInArrow(_branch(level, step), "node long, id long"), "nodes")
+        nodes = cut_lineage(rows.mapInArrow(_branch(level, step), "node long, id long, size long"), "nodes")
         sizes = cut_lineage(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"), F.max("id").alias("b"))
                             .where("n > 1"), "node-sizes")
         small = sizes.where(f"n between 3 and {LEAF}") if step < _LEVELS else sizes.where("n > 2")
-        met = nodes.join(small.select("node", "least"), "node").select("node", "id", "least")
+        met = nodes.join(small.select("node", "least"), "node").select("node", "id", "least", "size")
         twos = sizes.where("n = 2").select(F.col("least").alias("a"), "b")
         if not level:
             members = met.groupBy("node").agg(F.collect_list("id").alias("ids"))
@@ -159,14 +183,41 @@ def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             return found.distinct(), crowded
         # An id is in a bounded number of nodes, however many ids a node has.
         rows = (nodes.join(large.select("node"), "node").groupBy("id").agg(F.collect_set("node").alias("nodes"))
-                .join(sets.select("id", "tokens"), "id").select("nodes", "id", "tokens"))
+                .join(sets.select("id", "tokens", "size"), "id").select("nodes", "id", "tokens", "size"))
+
+
+def _full_sets(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = texts.join(ids.distinct().hint("merge"), "id", "left_semi").select("id", "text")
+    return cut_lineage(wanted.mapInArrow(_sets, "id long, runs binary"), "sets").dropDuplicates(["id"])
 
 
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     alike = cut_lineage(_with_both(pairs, sets, "tokens").mapInArrow(_alike, "a long, b long"), "alike")
-    needed = alike.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = cut_lineage(texts.join(needed.hint("merge"), "id", "left_semi").select("id", "text").mapInArrow(_sets, "id long, runs binary"), "sets")
-    return cut_lineage(_with_both(alike, full.dropDuplicates(["id"]), "runs").mapInArrow(_confirm, "a long, b long"), "links")
+    full = _full_sets(alike.select(F.explode(F.array("a", "b")).alias("id")), texts)
+    return cut_lineage(_with_both(alike, full, "runs").mapInArrow(_confirm, "a long, b long"), "links")
+
+
+def _links_across(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links from sets outside a group to the group and to others that met it.
+
+    ``met`` has the ``main`` group of a node, and ``id``, ``group`` and ``size`` of its
+    members.  A set meets a group in many nodes, but is compared with it once.  Both
+    sides are cut into blocks and each task compares one block with another on the
+    full sets, so pairs are never rows.
+    """
+    met = cut_lineage(met.distinct(), "met")
+    stray = F.col("group") != F.col("main")
+    blocks = met.groupBy("main").agg(
+        F.ceil(F.sum(F.when(stray, F.col("size"))) / _BLOCK).alias("down"), F.ceil(F.sum("size") / _BLOCK).alias("across")).where("down > 0")
+    placed = cut_lineage(met.join(blocks, "main"), "met-by-strays")
+
+    def deal(rows: DataFrame, own: str, other: str, strays: bool) -> DataFrame:
+        return rows.select("main", "id", "group", F.lit(strays).alias("stray"), F.expr(f"pmod(xxhash64(id), {own})").alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    dealt = deal(placed, "across", "down", False).unionByName(deal(placed.where(stray), "down", "across", True))
+    full = _full_sets(placed.select("id"), texts).where("length(runs) > 0")
+    return cut_lineage(dealt.join(full, "id").groupBy("main", "down", "across").applyInArrow(_compare_block, "a long, b long").distinct(), "links-across")
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -185,20 +236,18 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     described = cut_lineage(texts.mapInArrow(_describe, "doc_id long, n_shingles long, one long, two long, tokens binary"), "described")
     usable = described.where("n_shingles > 0 and doc_id is not null")
-    sets = cut_lineage(usable.groupBy("one", "two").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")), "distinct-sets")
+    sets = cut_lineage(usable.groupBy("one", "two").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"),
+                                                          F.first("n_shingles").alias("size")), "distinct-sets")
     pairs, crowded = _candidates(sets)
     links = _links(pairs, sets, texts)
     groups = cut_lineage(connected_components(links), "groups")
     if crowded is not None:
-        # What is not in the group of a node's first member is compared with all of the node.
-        grouped = crowded.join(groups, "id", "left").select("node", "least", "id", F.coalesce("component", "id").alias("group"))
+        # What is not in the group of a node's first member is compared with all that the group met.
+        grouped = crowded.join(groups, "id", "left").select("node", "least", "id", "size", F.coalesce("component", "id").alias("group"))
         first = grouped.where("id = least").select("node", F.col("group").alias("main"))
-        grouped = cut_lineage(grouped.join(first, "node"), "large-nodes")
-        rest = grouped.where("group != main").select("node", F.col("id").alias("x"), F.col("group").alias("other"))
-        more = (rest.join(grouped, "node").where("group != other")
-                .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct())
+        more = _links_across(grouped.join(first, "node").select("main", "id", "group", "size"), texts)
         if not more.isEmpty():
-            groups = cut_lineage(connected_components(links.unionByName(_links(more, sets, texts))), "groups")
+            groups = cut_lineage(connected_components(links.unionByName(more)), "groups")
     grouped = (sets.select(F.col("one").alias("_one"), F.col("two").alias("_two"), "id").join(groups, "id", "left")
                .select("_one", "_two", F.coalesce("component", "id").alias("_group")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id"))

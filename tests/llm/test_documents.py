@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from dealerlens.llm import suffix_tree
+from dealerlens.llm import near_duplicates
 from dealerlens.llm.benchmark_leaks import find_benchmark_leaks
 from dealerlens.llm.components import connected_components
 from dealerlens.llm.language import identify_languages
@@ -22,6 +23,7 @@ from dealerlens.llm.suffix_tree import SMOOTHING, WordContexts, score_with_suffi
 from dealerlens.llm.token_files import Boundaries, PieceEncoder, read_token_files, write_token_files
 from dealerlens.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
 from dealerlens.llm.words import text_bytes
+from dealerlens.session import cut_lineage
 
 # "position", "key" and "shard" clash with names that the operators use inside.
 COLUMNS = "doc_id long, text string, lang string, position string, key string, shard string"
@@ -82,6 +84,27 @@ def test_near_duplicates_in_a_crowd(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_strays_of_a_crowd_are_not_paired_as_rows(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    base = [f"w{n}" for n in range(200)]
+    rows, written = [(0, " ".join(base))], []
+    for i in range(1, 400):
+        own = list(base)
+        for place in rng.choice(20, 8 if i % 4 == 0 else 1, replace=False):
+            own[10 * place + 5] = f"changed{i}at{place}"
+        rows.append((i, " ".join(own)))
+
+    def count_rows(df, name):
+        out = cut_lineage(df, name)
+        written.append(out.count() if name == "alike" else 0)
+        return out
+
+    monkeypatch.setattr(near_duplicates, "cut_lineage", count_rows)
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i if i % 4 == 0 else 0 for i in range(400)}
+    assert sum(written) < 20 * len(rows)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 40)] + [(5, 5), (90, 80)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
