@@ -35,7 +35,9 @@ LEAST_GAIN = 1e-7
 SMOOTHING = 2.0
 # Words, and runs of words, with at least this share of all tokens are broadcast: a million of each length at most.
 FREQUENT = 1e-6
-BATCH_BYTES = 8 << 20
+# Text, and letters of distinct words, that a task holds at once; the arrays over them take some fifty times as much.
+BATCH_BYTES = 4 << 20
+BATCH_LETTERS = 1 << 18
 # Earlier words that a context may hold.
 WORD_DEPTH = 2
 _START, _END = 257, 256
@@ -234,6 +236,11 @@ class SuffixTree:
 
     def words(self, words: Words, sample: np.ndarray) -> np.ndarray:
         """The log10 probability of each sampled word."""
+        sizes = np.cumsum(words.ends[sample] - words.starts[sample] + 1)
+        cuts = np.flatnonzero(np.diff(sizes // BATCH_LETTERS)) + 1
+        return np.concatenate([self._spell(words, part) for part in np.split(sample, cuts)])
+
+    def _spell(self, words: Words, sample: np.ndarray) -> np.ndarray:
         letters, place, word = _letters(words, sample)
         score = np.zeros(len(letters))
         left = np.ones(len(letters), dtype=bool)
