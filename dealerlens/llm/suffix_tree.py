@@ -78,12 +78,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), -1, dtype=np.int32)), pa.array(keys.view(np.int64)),
                                               pa.array(np.zeros(len(keys), dtype=np.int32)), pa.array(often)], schema=_COUNTS)
             letters, place, word = _letters(words, sample)
+            # Each letter with those before it, nearest first: one order brings equal contexts of all depths together.
+            trail = letters << _BITS * np.uint64(DEPTH)
             for depth, at, context in _contexts(letters, place):
-                pairs, same = np.unique(context << _BITS | letters[at], return_inverse=True)
-                n = np.bincount(same, often[word[at]], minlength=len(pairs)).astype(np.int64)
+                if depth:
+                    trail[at] |= context >> _BITS * np.uint64(depth - 1) << _BITS * np.uint64(DEPTH - depth)
+            order = np.argsort(trail)
+            trail, place, n = trail[order], place[order], often[word[order]]
+            for depth in range(DEPTH + 1):
+                enough = place >= depth - 1
+                trail, place, n = trail[enough], place[enough], n[enough]
+                if not len(trail):
+                    break
+                runs = trail >> _BITS * np.uint64(DEPTH - depth)
+                starts = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+                runs, context = runs[starts], np.zeros(len(starts), dtype=np.uint64)
+                for k in range(depth):
+                    context |= (runs >> _BITS * np.uint64(depth - 1 - k) & np.uint64(511)) << _BITS * np.uint64(k)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(pairs), depth, dtype=np.int32)), pa.array((pairs >> _BITS).view(np.int64)),
-                    pa.array((pairs & np.uint64(511)).astype(np.int32)), pa.array(n)], schema=_COUNTS)
+                    pa.array(np.full(len(runs), depth, dtype=np.int32)), pa.array(context.view(np.int64)),
+                    pa.array((runs >> _BITS * np.uint64(depth)).astype(np.int32)), pa.array(np.add.reduceat(n, starts))], schema=_COUNTS)
 
 
 def _key(depth: np.ndarray | int, context: np.ndarray, letter: np.ndarray | int) -> np.ndarray:
@@ -267,6 +281,8 @@ def _score(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
         tree, contexts, unseen, norm = model.value
         # Rows are numbered, as several may have the same id.
         row = TaskContext.get().partitionId() << 40
+        # Words of the texts just before are not spelled again.
+        last, last_spelled = np.zeros(1, dtype=np.uint64), np.full(1, np.nan)
         for batch in batches:
             for first, data, bounds in chunks(batch.column(1), BATCH_BYTES):
                 words = find_words(data, bounds)
@@ -275,7 +291,12 @@ def _score(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
                 row += len(docs)
                 owners, counts = words.owners(), np.diff(words.bounds)
                 keys, sample, same = np.unique(words.hashes, return_index=True, return_inverse=True)
-                spelled = np.log10(unseen) + tree.words(words, sample)
+                at = np.minimum(np.searchsorted(last, keys), len(last) - 1)
+                spelled = np.where(last[at] == keys, last_spelled[at], np.nan)
+                new = np.isnan(spelled)
+                spelled[new] = np.log10(unseen) + tree.words(words, sample[new])
+                if len(keys):
+                    last, last_spelled = keys, spelled
                 numbers = contexts.number(keys)
                 known = numbers >= 0
                 count = np.where(known, contexts.counts[numbers], 0)

@@ -10,8 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dealerlens.llm import suffix_tree
-from dealerlens.llm import near_duplicates
+from dealerlens.llm import near_duplicates, suffix_tree
 from dealerlens.llm.benchmark_leaks import find_benchmark_leaks
 from dealerlens.llm.components import connected_components
 from dealerlens.llm.language import identify_languages
@@ -22,7 +21,7 @@ from dealerlens.llm.simhash import fingerprint_with_edits, near_fingerprints
 from dealerlens.llm.suffix_tree import SMOOTHING, WordContexts, score_with_suffix_tree
 from dealerlens.llm.token_files import Boundaries, PieceEncoder, read_token_files, write_token_files
 from dealerlens.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
-from dealerlens.llm.words import text_bytes
+from dealerlens.llm.words import find_words, text_bytes
 from dealerlens.session import cut_lineage
 
 # "position", "key" and "shard" clash with names that the operators use inside.
@@ -310,6 +309,21 @@ def test_probabilities_after_word_contexts_match_brute_force(monkeypatch):
     assert found == pytest.approx(wanted)
 
 
+def test_words_are_spelled_a_part_at_a_time(monkeypatch):
+    held, letters = [], suffix_tree._letters
+
+    def record(words, sample):
+        found = letters(words, sample)
+        held.append(len(found[0]))
+        return found
+
+    monkeypatch.setattr(suffix_tree, "_letters", record)
+    found = find_words(*text_bytes(pa.array([" ".join(f"word{n:06}" for n in range(60_000))])))
+    tree = suffix_tree.SuffixTree(np.zeros(1, dtype=np.uint64), np.zeros(1))
+    assert tree.words(found, np.arange(60_000)) == pytest.approx(np.full(60_000, -11 * np.log10(257)))
+    assert sum(held) == 660_000 and max(held) < 300_000
+
+
 @pytest.mark.parametrize("operator", [group_near_duplicates, fingerprint_with_edits, shard_documents, identify_languages, score_with_suffix_tree])
 def test_empty_tables(empty, operator):
     assert operator(empty).count() == 0
