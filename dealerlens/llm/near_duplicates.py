@@ -4,8 +4,8 @@ A text is the set of its distinct runs of five words.  Texts with equal sets
 count as one.  Each set is reduced to 128 minwise tokens.  Four independent
 trees branch on chosen tokens: sets that agree on a token go down the same
 branch, so alike sets meet again and unlike ones part.  Small nodes are
-compared exhaustively, large ones branch on.  Every pair found is confirmed on
-the full sets.
+compared exhaustively.  The sets of large ones are joined exactly, by the
+rarest of their runs.  Every pair found is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlens.llm.components import connected_components
@@ -26,16 +26,15 @@ PERCENT = 75
 TOKENS = 128
 TREES = 4
 LEAF = 24
-# Two tokens are chosen in a node of the first levels and one below.  After the
-# first step, a pair at the threshold is still together in a tree with a chance
-# of nine in ten.
-_FIRST_STEP = 3
-_DOUBLE_LEVELS = 6
-_LEVELS = 15
+# Two tokens are chosen in every node.  A pair at the threshold is together in
+# one of the last nodes of a tree with a chance of nine in ten.
+_LEVELS = 3
 _CHOICES = TOKENS // 16
 # Pairs that share fewer tokens fall short of the threshold by over four
 # standard deviations of the estimate.
 _LEAST_SHARED = 0.58
+# Runs of a crowd whose counts are known to every task.
+_COMMON = 100_000
 # Runs on either side of a comparison that one task makes.
 _BLOCK = 1 << 18
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -62,35 +61,22 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "tokens": pa.array([x.tobytes() for x in tokens], pa.binary())})
 
 
-def _branch(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Follow all chosen paths from level ``first`` to ``last``.
-
-    Rows of an id's nodes, the id, its tokens and its size come in, rows of node, id and size go out.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 4096):
-                batch = whole.slice(start, 4096)
-                tokens = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype="<u4").reshape(-1, TOKENS).astype(np.uint64)
-                rows = np.repeat(np.arange(len(tokens)), batch.column(0).value_lengths().to_numpy(zero_copy_only=False))
-                paths = batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                if not first:
-                    paths = np.concatenate([paths + np.uint64(t) for t in range(TREES)])
-                    rows = np.tile(rows, TREES)
-                for level in range(first, last):
-                    drawn = mix(paths + np.uint64(level))
-                    choice = (drawn % np.uint64(_CHOICES)).astype(np.int64)
-                    chosen = [choice]
-                    if level < _DOUBLE_LEVELS:
-                        chosen.append((choice + 1 + ((drawn >> np.uint64(8)) % np.uint64(_CHOICES - 1)).astype(np.int64)) % _CHOICES)
-                    places = [level * _CHOICES + c for c in chosen]
-                    paths = np.concatenate([mix(paths ^ mix(tokens[rows, p] + (p.astype(np.uint64) << np.uint64(32)))) for p in places])
-                    rows = np.tile(rows, len(places))
-                yield pa.RecordBatch.from_pydict({"node": pa.array(paths.view(np.int64)), "id": batch.column(1).take(pa.array(rows)),
-                                                   "size": batch.column(3).take(pa.array(rows))})
-
-    return run
+def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow all chosen paths of every set to the last nodes."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, 4096):
+            batch = whole.slice(start, 4096)
+            tokens = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype="<u4").reshape(-1, TOKENS).astype(np.uint64)
+            rows = np.tile(np.arange(len(tokens)), TREES)
+            paths = np.repeat(np.arange(TREES, dtype=np.uint64), len(tokens))
+            for level in range(_LEVELS):
+                drawn = mix(paths + np.uint64(level))
+                choice = (drawn % np.uint64(_CHOICES)).astype(np.int64)
+                other = (choice + 1 + ((drawn >> np.uint64(8)) % np.uint64(_CHOICES - 1)).astype(np.int64)) % _CHOICES
+                places = [level * _CHOICES + c for c in (choice, other)]
+                paths = np.concatenate([mix(paths ^ mix(tokens[rows, p] + (p.astype(np.uint64) << np.uint64(32)))) for p in places])
+                rows = np.tile(rows, 2)
+            yield pa.RecordBatch.from_pydict({"node": pa.array(paths.view(np.int64)), "id": batch.column(0).take(pa.array(rows))})
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,41 +135,57 @@ def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two")
 
 
-def _pivots(nodes: DataFrame) -> DataFrame:
-    return nodes.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b"))
+def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs of sets that meet in a small node, and the ids of those that are in a large one."""
+    nodes = cut_lineage(sets.select("id", "tokens").mapInArrow(_branch, "node long, id long"), "nodes")
+    sizes = cut_lineage(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("a"), F.max("id").alias("b")).where("n > 1"), "node-sizes")
+    met = nodes.join(sizes.where("n > 2").select("node", "n"), "node")
+    members = met.where(f"n <= {LEAF}").groupBy("node").agg(F.collect_list("id").alias("ids"))
+    pairs = members.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a < b")
+    return pairs.unionByName(sizes.where("n = 2").select("a", "b")).distinct(), met.where(f"n > {LEAF}").select("id").distinct()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1024):
+            sets = [np.frombuffer(x.as_buffer(), dtype=np.int64) for x in batch.column(1).slice(start, 1024)]
+            yield pa.RecordBatch.from_pydict({"node": pa.array(np.concatenate(sets))})
 
 
-def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Pairs to confirm, and the members of nodes in crowded places.
+def _first_runs(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Put each set in the order of ``_meetings`` and return its first runs; ``common`` is sorted."""
 
-    Where few sets meet in the first step, all pairs are candidates.  Where many
-    do, the paths go on.  The sets in a later node agree on seven tokens or
-    more, so most are linked with any one of them: only pairs with its first
-    member are candidates, and the node is returned for a look at the rest.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, x in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                runs = np.frombuffer(x.as_buffer(), dtype=np.int64)
+                held = np.zeros(len(runs), dtype=np.int64)
+                if len(common):
+                    place = np.minimum(np.searchsorted(common, runs), len(common) - 1)
+                    held = np.where(common[place] == runs, counts[place], 0)
+                left = len(runs) - np.arange(len(runs))
+                first = np.flatnonzero(100 * left >= PERCENT * len(runs))
+                yield pa.RecordBatch.from_pydict({
+                    "node": pa.array(runs[np.lexsort((runs, held))[first]]), "id": pa.array(np.full(len(first), i)),
+                    "size": pa.array(np.full(len(first), len(runs))), "early": pa.array((100 + PERCENT) * left[first] >= 2 * PERCENT * len(runs))})
+
+    return run
+
+
+def _meetings(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """Where the sets of a crowd meet: ``node`` (a run), ``id``, ``size`` and ``early``.
+
+    All sets are put in one order, common runs last.  Of two linked sets, the
+    first run that both have comes so early that enough runs for a link are left,
+    and in the smaller set (``early``) enough for a link with a set no smaller.
+    So texts that share much, but each have enough of their own, never meet.
+    Any order finds all links; the counts of the most common runs make it a short search.
     """
-    rows = sets.select(F.array(F.lit(0).cast("long")).alias("nodes"), "id", "tokens", "size")
-    level, found, crowded = 0, None, None
-    while True:
-        step = _FIRST_STEP if not level else min(level + 4, _LEVELS)
-        nodes = cut_lineage(rows.mapInArrow(_branch(level, step), "node long, id long, size long"), "nodes")
-        sizes = cut_lineage(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"), F.max("id").alias("b"))
-                            .where("n > 1"), "node-sizes")
-        small = sizes.where(f"n between 3 and {LEAF}") if step < _LEVELS else sizes.where("n > 2")
-        met = nodes.join(small.select("node", "least"), "node").select("node", "id", "least", "size")
-        twos = sizes.where("n = 2").select(F.col("least").alias("a"), "b")
-        if not level:
-            members = met.groupBy("node").agg(F.collect_list("id").alias("ids"))
-            found = (members.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a < b").unionByName(twos))
-        else:
-            found = found.unionByName(twos).unionByName(_pivots(met))
-            crowded = met if crowded is None else crowded.unionByName(met)
-        level = step
-        large = sizes.where(f"n > {LEAF}")
-        if level == _LEVELS or large.isEmpty():
-            return found.distinct(), crowded
-        # An id is in a bounded number of nodes, however many ids a node has.
-        rows = (nodes.join(large.select("node"), "node").groupBy("id").agg(F.collect_set("node").alias("nodes"))
-                .join(sets.select("id", "tokens", "size"), "id").select("nodes", "id", "tokens", "size"))
+    full = _full_sets(ids, texts)
+    counts = full.mapInArrow(_runs, "node long").groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(f"n > {LEAF}")
+    common = counts.orderBy(F.desc("n"), "node").limit(_COMMON).toPandas().sort_values("node")
+    find = _first_runs(common["node"].to_numpy("int64"), common["n"].to_numpy("int64"))
+    return cut_lineage(full.mapInArrow(find, "node long, id long, size long, early boolean"), "meetings")
 
 
 def _full_sets(ids: DataFrame, texts: DataFrame) -> DataFrame:
@@ -200,24 +202,30 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
 def _links_across(met: DataFrame, texts: DataFrame) -> DataFrame:
     """Links from sets outside a group to the group and to others that met it.
 
-    ``met`` has the ``main`` group of a node, and ``id``, ``group`` and ``size`` of its
-    members.  A set meets a group in many nodes, but is compared with it once.  Both
-    sides are cut into blocks and each task compares one block with another on the
-    full sets, so pairs are never rows.
+    ``met`` has the ``main`` group of a node, and ``id``, ``group``, ``size`` and ``early`` of
+    its members.  One side of a link is early.  A set meets a group in many nodes, but is
+    compared with it once.  Both sides are cut into blocks and each task compares one
+    block with another on the full sets, so pairs are never rows.
     """
-    met = cut_lineage(met.distinct(), "met")
+    met = met.groupBy("main", "id", "group", "size").agg(F.max("early").alias("early"))
     stray = F.col("group") != F.col("main")
-    blocks = met.groupBy("main").agg(
-        F.ceil(F.sum(F.when(stray, F.col("size"))) / _BLOCK).alias("down"), F.ceil(F.sum("size") / _BLOCK).alias("across")).where("down > 0")
-    placed = cut_lineage(met.join(blocks, "main"), "met-by-strays")
-
-    def deal(rows: DataFrame, own: str, other: str, strays: bool) -> DataFrame:
-        return rows.select("main", "id", "group", F.lit(strays).alias("stray"), F.expr(f"pmod(xxhash64(id), {own})").alias(own),
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
-
-    dealt = deal(placed, "across", "down", False).unionByName(deal(placed.where(stray), "down", "across", True))
+    # Early strays are compared with all members, late ones with the early members.
+    sides = met.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("first")).select(
+        "main", "first", "id", "group", "size", (stray & (F.col("early") == F.col("first"))).alias("down_side"), (F.col("early") | F.col("first")).alias("across_side"))
+    sides = cut_lineage(sides.where("down_side or across_side"), "met")
+    blocks = sides.groupBy("main", "first").agg(
+        F.ceil(F.sum(F.when(F.col("down_side"), F.col("size"))) / _BLOCK).alias("down"),
+        F.ceil(F.sum(F.when(F.col("across_side"), F.col("size"))) / _BLOCK).alias("across")).where("down > 0 and across > 0")
+    placed = cut_lineage(sides.join(blocks, ["main", "first"]), "met-by-strays")
+
+    def deal(own: str, other: str, strays: bool) -> DataFrame:
+        return placed.where(f"{own}_side").select(
+            "main", "first", "id", "group", F.lit(strays).alias("stray"), F.expr(f"pmod(xxhash64(id), {own})").alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    dealt = deal("across", "down", False).unionByName(deal("down", "across", True))
     full = _full_sets(placed.select("id"), texts).where("length(runs) > 0")
-    return cut_lineage(dealt.join(full, "id").groupBy("main", "down", "across").applyInArrow(_compare_block, "a long, b long").distinct(), "links-across")
+    return cut_lineage(dealt.join(full, "id").groupBy("main", "first", "down", "across").applyInArrow(_compare_block, "a long, b long").distinct(), "links-across")
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -238,16 +246,20 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     usable = described.where("n_shingles > 0 and doc_id is not null")
     sets = cut_lineage(usable.groupBy("one", "two").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"),
                                                           F.first("n_shingles").alias("size")), "distinct-sets")
-    pairs, crowded = _candidates(sets)
-    links = _links(pairs, sets, texts)
+    pairs, crowd = _candidates(sets)
+    met = _meetings(crowd, texts)
+    # In a crowd all are compared with one early member, and then those outside its group with the rest.
+    firsts = cut_lineage(met.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("early"), F.col("id"))).alias("least"))
+                         .where("n > 1 and least is not null").select("node", "least"), "firsts")
+    met = cut_lineage(met.join(firsts, "node").select("least", "id", "size", "early").distinct(), "met-firsts")
+    pivots = met.where("id != least").select(F.least("id", "least").alias("a"), F.greatest("id", "least").alias("b"))
+    links = _links(pairs.unionByName(pivots).distinct(), sets, texts)
     groups = cut_lineage(connected_components(links), "groups")
-    if crowded is not None:
-        # What is not in the group of a node's first member is compared with all that the group met.
-        grouped = crowded.join(groups, "id", "left").select("node", "least", "id", "size", F.coalesce("component", "id").alias("group"))
-        first = grouped.where("id = least").select("node", F.col("group").alias("main"))
-        more = _links_across(grouped.join(first, "node").select("main", "id", "group", "size"), texts)
-        if not more.isEmpty():
-            groups = cut_lineage(connected_components(links.unionByName(more)), "groups")
+    grouped = met.join(groups, "id", "left").select("least", "id", "size", "early", F.coalesce("component", "id").alias("group"))
+    first = grouped.where("id = least").select("least", F.col("group").alias("main")).distinct()
+    more = _links_across(grouped.join(first, "least").select("main", "id", "group", "size", "early"), texts)
+    if not more.isEmpty():
+        groups = cut_lineage(connected_components(links.unionByName(more)), "groups")
     grouped = (sets.select(F.col("one").alias("_one"), F.col("two").alias("_two"), "id").join(groups, "id", "left")
                .select("_one", "_two", F.coalesce("component", "id").alias("_group")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id"))

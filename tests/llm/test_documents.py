@@ -104,6 +104,27 @@ def test_strays_of_a_crowd_are_not_paired_as_rows(spark, monkeypatch):
     assert sum(written) < 20 * len(rows)
 
 
+def test_a_crowd_of_texts_below_the_threshold_makes_few_rows(spark, monkeypatch):
+    base, written = [f"w{n}" for n in range(200)], []
+    rows = []
+    for i in range(300):
+        own = list(base)
+        for k in range(7):
+            own[(i + 28 * k) % 200] = f"changed{i}at{k}"
+        rows.append((i, " ".join(own)))
+    rows.append((300, rows[299][1] + " end"))
+
+    def count_rows(df, name):
+        out = cut_lineage(df, name)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "cut_lineage", count_rows)
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**{i: i for i in range(300)}, 300: 299}
+    assert sum(written) < 120 * len(rows)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 40)] + [(5, 5), (90, 80)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
