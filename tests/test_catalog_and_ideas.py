@@ -173,3 +173,26 @@ def test_longest_reviews_are_chosen_without_moving_their_text(spark):
     got = {(r["request_id"], r["rank"]): (r["review_id"], r["review"]) for r in ideas.longest_reviews(d, topics, requests, 2).collect()}
     assert got == {(1, 1): (None, "price " + "y" * 30), (1, 2): (18, "price " + "x" * 9),
                    (2, 1): (18, "price " + "x" * 9), (2, 2): (16, "price " + "x" * 8)}
+
+
+def test_only_long_evidence_is_ranked(spark, monkeypatch):
+    keys = {"journey": F.lit("sales"), "satisfaction": F.lit("positive"), "topic": F.lit("Price")}
+    length = F.when(F.col("id") < 3, F.lit(7)).otherwise(F.pmod(F.xxhash64("id", F.lit("length")), F.lit(5000)))
+    evidence = spark.range(4000).select(
+        *[v.alias(k) for k, v in keys.items()], F.when(F.col("id") < 3, F.lit("small")).otherwise(F.lit("large")).alias("store_name"),
+        F.col("id").alias("review_id"), length.cast("int").alias("len"))
+    scoped = spark.createDataFrame([("large",), ("small",), (ideas.ALL_STORES,)], "scope string").select(*[v.alias(k) for k, v in keys.items()], "scope")
+    ranked, rank = [], ideas._rank_longest
+
+    def count_rows(df, *rest):
+        ranked.append(df.count())
+        return rank(df, *rest)
+
+    monkeypatch.setattr(ideas, "_rank_longest", count_rows)
+    got = {(r["scope"], r["rank"]): r["review_id"] for r in ideas.evidence_longest(evidence, scoped, 5).collect()}
+    rows = sorted((-r["len"], r["review_id"], r["store_name"]) for r in evidence.collect())
+    want = {("small", i + 1): i for i in range(3)}
+    for scope in ("large", ideas.ALL_STORES):
+        want |= {(scope, i + 1): r[1] for i, r in enumerate([r for r in rows if scope in (r[2], ideas.ALL_STORES)][:5])}
+    assert got == want
+    assert sum(ranked) < 2000
